@@ -7,12 +7,16 @@ lazily planned result DataFrame; nothing is collected.  The same builders are av
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.plans import kpi
+from matchmart.plans import analytics, audit, build, checks, kpi
 from matchmart.plans.dwh import DwhLayer
 from matchmart.plans.rel import RelLayer
+from matchmart.plans.specs import DWH_TABLES, REL_TABLES
 from matchmart.plans.staging import Staging
+from matchmart.sources.checkpoint import checkpoint_root, reliable_checkpoint
 
 
 def _rel(spark: SparkSession, source_dir: str) -> RelLayer:
@@ -150,3 +154,141 @@ def rel_top_maps(spark: SparkSession, source_dir: str) -> DataFrame:
 def rel_top_players(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top 10 raw player names by mean rating on the normalised layer."""
     return kpi.rel_top_players(_rel(spark, source_dir))
+
+
+# Constraint reports and audits.  The layer tables are frozen with checkpoints in the shared
+# checkpoint folder, so each table is computed once and every report reads it.
+
+def _frozen_tables(spark: SparkSession, source_dir: str) -> tuple[Staging, dict[str, DataFrame]]:
+    st = Staging.from_parquet(spark, source_dir)
+
+    def freeze(_name: str, df: DataFrame) -> DataFrame:
+        return reliable_checkpoint(df, _name)
+
+    rel, dwh = RelLayer(st, freeze), DwhLayer(st, freeze)
+    tables = {n: getattr(rel, n) for n in REL_TABLES}
+    tables.update({n: getattr(dwh, n) for n in DWH_TABLES})
+    return st, tables
+
+
+def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null and duplicate primary keys of all 22 layer tables."""
+    return checks.primary_key_report(_frozen_tables(spark, source_dir)[1])
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated values of the six alternate keys."""
+    return checks.unique_report(_frozen_tables(spark, source_dir)[1])
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every required column."""
+    return checks.not_null_report(_frozen_tables(spark, source_dir)[1])
+
+
+def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child rows whose declared reference matches no parent row."""
+    return checks.foreign_key_report(_frozen_tables(spark, source_dir)[1])
+
+
+def check_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Slot values outside 1 and 2."""
+    return checks.domain_report(_frozen_tables(spark, source_dir)[1])
+
+
+def audit_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of every staging, normalised and warehouse table."""
+    st, tables = _frozen_tables(spark, source_dir)
+    return audit.row_count_report(st, tables)
+
+
+def audit_teams_per_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches that do not have exactly two match-team rows."""
+    rel = _rel(spark, source_dir)
+    return audit.teams_per_match(rel.rel_match, rel.rel_match_team)
+
+
+# Whole-layer builds.  ``warehouse_root`` is where layers are published; by default a new
+# folder under the shared checkpoint folder.
+
+def _default_root(spark: SparkSession, kind: str) -> str:
+    return f"{checkpoint_root(spark)}/matchmart-{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def rel_build(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Build, check and publish the ten normalised tables; table_name and rows."""
+    root = warehouse_root or _default_root(spark, "layers")
+    return build.build_rel(spark, Staging.from_parquet(spark, source_dir), root)
+
+
+def dwh_build(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Build, check and publish the twelve warehouse tables; table_name and rows."""
+    root = warehouse_root or _default_root(spark, "layers")
+    return build.build_dwh(spark, Staging.from_parquet(spark, source_dir), root)
+
+
+# Analytics.
+
+def map_veto_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bans, picks, deciders and ban share per map."""
+    return analytics.map_veto_rates(_dwh(spark, source_dir))
+
+
+def team_veto_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bans and picks per team and map."""
+    return analytics.team_veto_profile(_dwh(spark, source_dir))
+
+
+def map_ct_round_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of regulation rounds won on the CT side, per map."""
+    return analytics.map_ct_round_share(_dwh(spark, source_dir))
+
+
+def economy_advantage_win_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Round win rate of the richer side by equipment value gap band."""
+    return analytics.economy_advantage_win_rate(_rel(spark, source_dir))
+
+
+def player_career_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Career totals per player."""
+    return analytics.player_career_stats(_dwh(spark, source_dir))
+
+
+def event_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches, maps, teams, players and dates per event."""
+    return analytics.event_summary(_dwh(spark, source_dir))
+
+
+def player_kd_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top 20 player ids by kill-death ratio, at least 30 maps."""
+    return analytics.player_kd_leaders(_dwh(spark, source_dir))
+
+
+def team_head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Head-to-head record of every pair of teams."""
+    return analytics.team_head_to_head(_dwh(spark, source_dir))
+
+
+def team_rolling_form(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wins over each team's last ten maps, at every map."""
+    return analytics.team_rolling_form(_dwh(spark, source_dir))
+
+
+def player_team_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stints of players with teams, with validity dates."""
+    return analytics.player_team_history(_dwh(spark, source_dir))
+
+
+def approx_distinct_players_per_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Star rows and approximate distinct players per event."""
+    return analytics.approx_distinct_players_per_event(_dwh(spark, source_dir))
+
+
+def rating_quantiles_per_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of rating per map."""
+    return analytics.rating_quantiles_per_map(_dwh(spark, source_dir))
+
+
+def team_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected groups of teams that played each other."""
+    return analytics.team_components(_dwh(spark, source_dir))

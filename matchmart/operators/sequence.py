@@ -46,7 +46,7 @@ def running_totals(
     ordered = staged.repartitionByRange(n, *group_cols, *order_cols).withColumn(
         _PID, F.spark_partition_id()
     )
-    tagged = reliable_checkpoint(ordered)
+    tagged = reliable_checkpoint(ordered, "sequence")
 
     local_w = (
         Window.partitionBy(_PID, *group_cols)

@@ -7,7 +7,7 @@ facts derive from the warehouse tables of the same ``DwhLayer``.
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from matchmart.functions.clean import (
 from matchmart.operators.dimensions import date_spine, lookup
 from matchmart.operators.reshape import mirror_sides
 from matchmart.plans import model
+from matchmart.plans.model import layer_table
 from matchmart.plans.specs import DWH_TABLES, SPECS, conform
 from matchmart.plans.staging import Staging
 
@@ -29,8 +30,9 @@ from matchmart.plans.staging import Staging
 class DwhLayer:
     """Lazily built warehouse tables over one ``Staging``."""
 
-    def __init__(self, staging: Staging):
+    def __init__(self, staging: Staging, freeze: Callable[[str, DataFrame], DataFrame] | None = None):
         self.st = staging
+        self.freeze = (lambda name, df: freeze(name, conform(df, SPECS[name]))) if freeze else None
 
     def table(self, name: str) -> DataFrame:
         return conform(getattr(self, name), SPECS[name])
@@ -38,24 +40,24 @@ class DwhLayer:
     def tables(self) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in DWH_TABLES}
 
-    @cached_property
+    @layer_table
     def dim_team(self) -> DataFrame:
         return model.team_dimension(self.st)
 
-    @cached_property
+    @layer_table
     def dim_map(self) -> DataFrame:
         return model.map_dimension(self.st)
 
-    @cached_property
+    @layer_table
     def dim_event(self) -> DataFrame:
         return model.event_dimension(self.st)
 
-    @cached_property
+    @layer_table
     def _matches(self) -> DataFrame:
         m = model.typed_matches(self.st)
         return m.where(F.col("team1_name").isNotNull() & F.col("team2_name").isNotNull())
 
-    @cached_property
+    @layer_table
     def fact_match(self) -> DataFrame:
         m = lookup(self._matches, self.dim_team, F.col("team1_name"), "team_name", "team_id", "team1_id")
         m = lookup(m, self.dim_team, F.col("team2_name"), "team_name", "team_id", "team2_id")
@@ -67,7 +69,7 @@ class DwhLayer:
             "map_wins_1", "map_wins_2", "rank_1", "rank_2",
         )
 
-    @cached_property
+    @layer_table
     def fact_match_map(self) -> DataFrame:
         r = model.semi(self.st.results_rows, "_mid", self.fact_match)
         r = r.withColumn("_map_name", blank_to_null("_map")).where(F.col("_map_name").isNotNull())
@@ -85,12 +87,12 @@ class DwhLayer:
             clean_int("t_2").alias("t_2"),
         )
 
-    @cached_property
+    @layer_table
     def fact_veto_action(self) -> DataFrame:
         matches = model.semi(model.typed_matches(self.st), "match_id", self.fact_match)
         return model.veto_actions(matches, self.dim_team, self.dim_map)
 
-    @cached_property
+    @layer_table
     def fact_economy_round(self) -> DataFrame:
         rows = model.semi(self.st.economy_rows, "_mid", self.fact_match)
         rounds = model.economy_rounds(rows, self.dim_map)
@@ -100,7 +102,7 @@ class DwhLayer:
             F.col("winner").alias("round_winner"), "t1_start", "t2_start",
         )
 
-    @cached_property
+    @layer_table
     def fact_player_map(self) -> DataFrame:
         rows = model.semi(self.st.players_rows, "_mid", self.fact_match)
         pm = model.player_maps(rows, self.dim_map, self.dim_team)
@@ -110,23 +112,23 @@ class DwhLayer:
             "kills", "assists", "deaths", "kast", "adr", "rating",
         )
 
-    @cached_property
+    @layer_table
     def dim_date(self) -> DataFrame:
         days = date_spine(self.fact_match, "match_date", "full_date")
         return days.select(date_key("full_date").alias("date_sk"), "full_date", *date_parts("full_date"))
 
-    @cached_property
+    @layer_table
     def dim_player(self) -> DataFrame:
         name = F.coalesce(blank_to_null("player_name"), F.lit("Unknown"))
         return self.fact_player_map.select("player_id", name.alias("player_name"), "country").distinct()
 
-    @cached_property
+    @layer_table
     def _dated_matches(self) -> DataFrame:
         return self.fact_match.where(F.col("match_date").isNotNull()).select(
             "match_id", "event_id", date_key("match_date").alias("date_sk"), "team1_id", "team2_id"
         )
 
-    @cached_property
+    @layer_table
     def fact_team_map_result(self) -> DataFrame:
         mm = self.fact_match_map.select("match_id", "map_id", "result_1", "result_2")
         j = mm.join(self._dated_matches, "match_id", "inner")
@@ -151,7 +153,7 @@ class DwhLayer:
             F.coalesce(F.col("own") > F.col("other"), F.lit(False)).alias("is_winner"),
         )
 
-    @cached_property
+    @layer_table
     def fact_player_map_star(self) -> DataFrame:
         pm = self.fact_player_map.join(
             self._dated_matches.select("match_id", "event_id", "date_sk"), "match_id", "inner"

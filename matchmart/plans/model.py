@@ -6,6 +6,8 @@ repeating groups; only the parent a fact must belong to and the final projection
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,27 @@ from matchmart.plans.staging import (
     Staging,
 )
 
+def layer_table(fn):
+    """Cache a layer table on its layer object and pass public tables through ``layer.freeze``.
+
+    ``freeze(name, df)`` may checkpoint the table or write it and read it back; tables built
+    later then read the frozen upstream tables instead of re-deriving them from staging.
+    """
+    name = fn.__name__
+
+    @functools.wraps(fn)
+    def getter(self):
+        built = self.__dict__.setdefault("_built", {})
+        if name not in built:
+            df = fn(self)
+            if self.freeze is not None and not name.startswith("_"):
+                df = self.freeze(name, df)
+            built[name] = df
+        return built[name]
+
+    return property(getter)
+
+
 TEAM_COLUMNS = {
     "results": ["team_1", "team_2"],
     "picks": ["team_1", "team_2"],

@@ -243,3 +243,81 @@ REL_TOP_PLAYERS_SQL = LAYER_CTES + f"""
 SELECT p.player_name, count(*) AS maps_played, {_mean3('sum(f.rating)', 'count(*)')} AS avg_rating
 FROM rel_player_map f JOIN rel_player p USING (player_id) WHERE f.rating IS NOT NULL
 GROUP BY p.player_name HAVING count(*) >= 30 ORDER BY avg_rating DESC, p.player_name ASC NULLS LAST LIMIT 10"""
+
+MAP_VETO_RATES_SQL = LAYER_CTES + f"""
+SELECT m.map_name, count_if(v.action_type = 'ban') AS bans, count_if(v.action_type = 'pick') AS picks,
+       count_if(v.action_type = 'decider') AS deciders, {_rate("count_if(v.action_type = 'ban')", 'count(*)')} AS ban_share
+FROM fact_veto_action v JOIN dim_map m USING (map_id) GROUP BY m.map_name"""
+
+TEAM_VETO_PROFILE_SQL = LAYER_CTES + """
+SELECT t.team_name, m.map_name, count_if(v.action_type = 'ban') AS bans, count_if(v.action_type = 'pick') AS picks
+FROM fact_veto_action v JOIN dim_team t USING (team_id) JOIN dim_map m USING (map_id)
+WHERE v.team_id IS NOT NULL GROUP BY 1, 2"""
+
+MAP_CT_ROUND_SHARE_SQL = LAYER_CTES + f"""
+SELECT m.map_name, count(*) AS maps, CAST(sum(ct_1 + ct_2) AS BIGINT) AS ct_rounds, CAST(sum(t_1 + t_2) AS BIGINT) AS t_rounds,
+       CASE WHEN sum(ct_1 + ct_2 + t_1 + t_2) > 0 THEN {_rate('sum(ct_1 + ct_2)', 'sum(ct_1 + ct_2 + t_1 + t_2)')} END AS ct_share
+FROM fact_match_map f JOIN dim_map m USING (map_id)
+WHERE ct_1 IS NOT NULL AND t_1 IS NOT NULL AND ct_2 IS NOT NULL AND t_2 IS NOT NULL GROUP BY 1"""
+
+ECONOMY_ADVANTAGE_WIN_RATE_SQL = LAYER_CTES + f"""
+SELECT CAST(abs(CAST(team1_value AS BIGINT) - team2_value) // 5000 * 5000 AS INTEGER) AS value_gap_band, count(*) AS rounds,
+       count_if(winner_slot = CASE WHEN team1_value > team2_value THEN 1 ELSE 2 END) AS richer_wins,
+       {_rate('count_if(winner_slot = CASE WHEN team1_value > team2_value THEN 1 ELSE 2 END)', 'count(*)')} AS richer_win_rate
+FROM rel_economy_round
+WHERE team1_value IS NOT NULL AND team2_value IS NOT NULL AND team1_value <> team2_value AND winner_slot IS NOT NULL
+GROUP BY 1"""
+
+PLAYER_CAREER_STATS_SQL = LAYER_CTES + f"""
+SELECT s.player_id, p.player_name, count(*) AS maps, CAST(COALESCE(sum(kills), 0) AS BIGINT) AS kills,
+       CAST(COALESCE(sum(deaths), 0) AS BIGINT) AS deaths, CAST(COALESCE(sum(assists), 0) AS BIGINT) AS assists,
+       CASE WHEN count(rating) > 0 THEN {_mean3('sum(rating)', 'count(rating)')} END AS avg_rating,
+       CASE WHEN COALESCE(sum(deaths), 0) > 0 THEN {_rate('COALESCE(sum(kills), 0)', 'COALESCE(sum(deaths), 0)')} END AS kd_ratio,
+       count(DISTINCT team_id) AS teams, min(d.full_date) AS first_date, max(d.full_date) AS last_date
+FROM fact_player_map_star s JOIN dim_date d USING (date_sk) LEFT JOIN dim_player p USING (player_id)
+GROUP BY s.player_id, p.player_name"""
+
+EVENT_SUMMARY_SQL = LAYER_CTES + """
+, em AS (SELECT * FROM fact_match WHERE event_id IS NOT NULL)
+SELECT e.event_id, e.event_name,
+  (SELECT count(*) FROM em WHERE em.event_id = e.event_id) AS matches,
+  (SELECT count(*) FROM fact_match_map mm JOIN em USING (match_id) WHERE em.event_id = e.event_id) AS maps,
+  (SELECT count(DISTINCT t) FROM (SELECT team1_id AS t FROM em WHERE em.event_id = e.event_id
+                                  UNION ALL SELECT team2_id FROM em WHERE em.event_id = e.event_id)) AS teams,
+  (SELECT count(DISTINCT player_id) FROM fact_player_map pm JOIN em USING (match_id) WHERE em.event_id = e.event_id) AS players,
+  (SELECT min(match_date) FROM em WHERE em.event_id = e.event_id) AS first_date,
+  (SELECT max(match_date) FROM em WHERE em.event_id = e.event_id) AS last_date
+FROM dim_event e"""
+
+PLAYER_KD_LEADERS_SQL = LAYER_CTES + f"""
+, g AS (SELECT player_id, count(*) AS maps, sum(kills) AS k, sum(deaths) AS d FROM fact_player_map_star
+        WHERE kills IS NOT NULL AND deaths IS NOT NULL GROUP BY player_id HAVING count(*) >= 30)
+SELECT g.player_id, p.player_name, g.maps, CASE WHEN d > 0 THEN {_rate('k', 'd')} END AS kd_ratio
+FROM g LEFT JOIN dim_player p USING (player_id) ORDER BY kd_ratio DESC NULLS LAST, g.player_id LIMIT 20"""
+
+TEAM_HEAD_TO_HEAD_SQL = LAYER_CTES + """
+, pm AS (SELECT match_id, map_id,
+                max(CASE WHEN team_slot = 1 THEN team_id END) AS t1, max(CASE WHEN team_slot = 2 THEN team_id END) AS t2,
+                bool_or(team_slot = 1 AND is_winner) AS w1, bool_or(team_slot = 2 AND is_winner) AS w2
+         FROM fact_team_map_result GROUP BY match_id, map_id),
+nm AS (SELECT a.team_name AS n1, b.team_name AS n2, w1, w2 FROM pm JOIN dim_team a ON a.team_id = pm.t1 JOIN dim_team b ON b.team_id = pm.t2)
+SELECT least(n1, n2) AS team_a, greatest(n1, n2) AS team_b, count(*) AS maps,
+       count_if(CASE WHEN n1 <= n2 THEN w1 ELSE w2 END) AS wins_a, count_if(CASE WHEN n1 <= n2 THEN w2 ELSE w1 END) AS wins_b
+FROM nm GROUP BY 1, 2"""
+
+TEAM_ROLLING_FORM_SQL = LAYER_CTES + f"""
+, w AS (SELECT f.match_id, f.map_id, f.team_id, d.full_date,
+               CAST(count(*) OVER win AS INTEGER) AS maps_in_window,
+               CAST(count_if(f.is_winner) OVER win AS INTEGER) AS wins_in_window
+        FROM fact_team_map_result f JOIN dim_date d USING (date_sk)
+        WINDOW win AS (PARTITION BY f.team_id ORDER BY d.full_date, f.match_id, f.map_id ROWS BETWEEN 9 PRECEDING AND CURRENT ROW))
+SELECT *, {_rate('wins_in_window', 'maps_in_window')} AS form FROM w"""
+
+PLAYER_TEAM_HISTORY_SQL = LAYER_CTES + """
+, ap AS (SELECT DISTINCT s.player_id, s.match_id, s.team_id, d.full_date FROM fact_player_map_star s JOIN dim_date d USING (date_sk)),
+fl AS (SELECT *, CASE WHEN lag(team_id) OVER (PARTITION BY player_id ORDER BY full_date, match_id, team_id) IS DISTINCT FROM team_id
+                 THEN 1 ELSE 0 END AS st FROM ap),
+nb AS (SELECT *, sum(st) OVER (PARTITION BY player_id ORDER BY full_date, match_id, team_id ROWS UNBOUNDED PRECEDING) AS stint FROM fl),
+g AS (SELECT player_id, CAST(stint AS INTEGER) AS stint, max(team_id) AS team_id, min(full_date) AS valid_from,
+             max(full_date) AS valid_to, count(*) AS matches FROM nb GROUP BY player_id, stint)
+SELECT g.*, g.stint = max(g.stint) OVER (PARTITION BY g.player_id) AS is_current FROM g"""

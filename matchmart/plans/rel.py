@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from matchmart.functions.clean import blank_to_null, clean_int, label_to_slot
 from matchmart.operators.dimensions import lookup
 from matchmart.operators.reshape import mirror_sides
 from matchmart.plans import model
+from matchmart.plans.model import layer_table
 from matchmart.plans.specs import REL_TABLES, SPECS, conform
 from matchmart.plans.staging import Staging
 
@@ -22,8 +23,9 @@ from matchmart.plans.staging import Staging
 class RelLayer:
     """Lazily built normalised tables over one ``Staging``."""
 
-    def __init__(self, staging: Staging):
+    def __init__(self, staging: Staging, freeze: Callable[[str, DataFrame], DataFrame] | None = None):
         self.st = staging
+        self.freeze = (lambda name, df: freeze(name, conform(df, SPECS[name]))) if freeze else None
 
     def table(self, name: str) -> DataFrame:
         return conform(getattr(self, name), SPECS[name])
@@ -31,27 +33,27 @@ class RelLayer:
     def tables(self) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in REL_TABLES}
 
-    @cached_property
+    @layer_table
     def rel_team(self) -> DataFrame:
         return model.team_dimension(self.st)
 
-    @cached_property
+    @layer_table
     def rel_map(self) -> DataFrame:
         return model.map_dimension(self.st)
 
-    @cached_property
+    @layer_table
     def rel_event(self) -> DataFrame:
         return model.event_dimension(self.st)
 
-    @cached_property
+    @layer_table
     def _matches(self) -> DataFrame:
         return model.typed_matches(self.st)
 
-    @cached_property
+    @layer_table
     def rel_match(self) -> DataFrame:
         return self._matches.select("match_id", "match_date", "event_id", "best_of", "system", "inverted_teams")
 
-    @cached_property
+    @layer_table
     def rel_match_team(self) -> DataFrame:
         summary = model.results_summary(self.st)
         m = self._matches.select("match_id", "team1_name", "team2_name").join(summary, "match_id", "left")
@@ -72,7 +74,7 @@ class RelLayer:
             is_winner.alias("is_winner"),
         )
 
-    @cached_property
+    @layer_table
     def rel_match_map(self) -> DataFrame:
         r = model.semi(self.st.results_rows, "_mid", self.rel_match)
         r = r.withColumn("_map_name", blank_to_null("_map")).where(F.col("_map_name").isNotNull())
@@ -91,11 +93,11 @@ class RelLayer:
             clean_int("t_2").alias("team2_t"),
         )
 
-    @cached_property
+    @layer_table
     def rel_veto_action(self) -> DataFrame:
         return model.veto_actions(self._matches, self.rel_team, self.rel_map)
 
-    @cached_property
+    @layer_table
     def rel_economy_round(self) -> DataFrame:
         rounds = model.economy_rounds(self.st.economy_rows, self.rel_map)
         pairs = self.rel_match_map.select("match_id", "map_id")
@@ -111,12 +113,12 @@ class RelLayer:
             "t2_start",
         )
 
-    @cached_property
+    @layer_table
     def rel_player(self) -> DataFrame:
         p = self.st.players.select(clean_int("player_id").alias("player_id"), "player_name", "country")
         return p.where(F.col("player_id").isNotNull()).distinct()
 
-    @cached_property
+    @layer_table
     def rel_player_map(self) -> DataFrame:
         rows = model.semi(self.st.players_rows, "_mid", self.rel_match)
         pm = model.player_maps(rows, self.rel_map, self.rel_team)

@@ -1,26 +1,31 @@
-"""Lineage cuts in the cluster's shared checkpoint folder."""
+"""Lineage cuts in the cluster's shared checkpoint folder.
+
+``reliable_checkpoint`` writes a DataFrame once as Parquet under ``spark.checkpoint.dir`` and
+returns a DataFrame reading those files.  Unlike ``DataFrame.checkpoint`` on an unpersisted
+frame, the plan is computed a single time, and the files survive the loss of any executor.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir`` (or set on the context)."""
-    jsc = spark.sparkContext._jsc.sc()
-    current = jsc.getCheckpointDir()
-    if current.isDefined():
-        return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"
-        )
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext._jsc.sc().getCheckpointDir().get()
-
-
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Eagerly write ``df`` to the shared checkpoint folder and return a DataFrame reading it."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    if configured:
+        return configured.rstrip("/")
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get().rstrip("/")
+    raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors")
+
+
+def reliable_checkpoint(df: DataFrame, label: str = "frame") -> DataFrame:
+    """Write ``df`` once to a new folder under the checkpoint root and read it back."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/matchmart-frames/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
