@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.plans import analytics, audit, build, checks, kpi
+from matchmart.plans import analytics, audit, build, checks, kpi, staging_jobs
 from matchmart.plans.dwh import DwhLayer
 from matchmart.plans.rel import RelLayer
 from matchmart.plans.specs import DWH_TABLES, REL_TABLES
@@ -292,3 +292,15 @@ def rating_quantiles_per_map(spark: SparkSession, source_dir: str) -> DataFrame:
 def team_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Connected groups of teams that played each other."""
     return analytics.team_components(_dwh(spark, source_dir))
+
+
+# Staging profiles.
+
+def staging_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, exact repeats, unusable ids, orphans and undated rows of each export."""
+    return staging_jobs.quality_report(Staging.from_parquet(spark, source_dir))
+
+
+def staging_value_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw values that would make the layer builds fail."""
+    return staging_jobs.value_violations(Staging.from_parquet(spark, source_dir))

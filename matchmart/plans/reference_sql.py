@@ -321,3 +321,26 @@ nb AS (SELECT *, sum(st) OVER (PARTITION BY player_id ORDER BY full_date, match_
 g AS (SELECT player_id, CAST(stint AS INTEGER) AS stint, max(team_id) AS team_id, min(full_date) AS valid_from,
              max(full_date) AS valid_to, count(*) AS matches FROM nb GROUP BY player_id, stint)
 SELECT g.*, g.stint = max(g.stint) OVER (PARTITION BY g.player_id) AS is_current FROM g"""
+
+STAGING_QUALITY_REPORT_SQL = "WITH " + ",\n".join(
+    f"""q_{t} AS (SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, count(*) AS distinct_rows,
+        count_if({_ci('match_id')} IS NULL) AS unusable_ids,
+        {"0" if t == "picks" else f"count_if({_ci('match_id')} IS NOT NULL AND {_ci('match_id')} NOT IN (SELECT {_ci('match_id')} FROM picks WHERE {_ci('match_id')} IS NOT NULL))"} AS orphan_rows,
+        count_if({_nb('date')} IS NULL) AS undated_rows FROM (SELECT DISTINCT * FROM {t}))"""
+    for t in ("picks", "results", "economy", "players")
+) + "\nSELECT * FROM q_picks UNION ALL SELECT * FROM q_results UNION ALL SELECT * FROM q_economy UNION ALL SELECT * FROM q_players"
+
+PLAYER_TOTALS_SQL = "WITH pd AS (SELECT DISTINCT * FROM players), sl AS (" + " UNION ALL ".join(
+    f"SELECT {_ci('player_id')} AS player_id, {_nb(f'map_{n}')} AS map_name, {_ci(f'm{n}_kills')} AS kills, "
+    f"{_ci(f'm{n}_deaths')} AS deaths FROM pd" for n in (1, 2, 3)
+) + """)
+SELECT player_id, count(*) AS maps, CAST(COALESCE(sum(kills), 0) AS BIGINT) AS kills,
+       CAST(COALESCE(sum(deaths), 0) AS BIGINT) AS deaths
+FROM sl WHERE player_id IS NOT NULL AND map_name IS NOT NULL GROUP BY player_id"""
+
+MAP_PLAY_COUNTS_SQL = LAYER_CTES + """
+SELECT m.map_name, count(*) AS maps_played FROM fact_match_map f JOIN dim_map m USING (map_id) GROUP BY m.map_name"""
+
+TEAM_WIN_RATE_ALL_SQL = LAYER_CTES + f"""
+SELECT t.team_name, {_rate('count_if(f.is_winner)', 'count(*)')} AS win_rate, count(*) AS games
+FROM fact_team_map_result f JOIN dim_team t USING (team_id) GROUP BY t.team_name"""
