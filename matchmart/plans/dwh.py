@@ -30,8 +30,14 @@ from matchmart.plans.staging import Staging
 class DwhLayer:
     """Lazily built warehouse tables over one ``Staging``."""
 
-    def __init__(self, staging: Staging, freeze: Callable[[str, DataFrame], DataFrame] | None = None):
+    def __init__(
+        self,
+        staging: Staging,
+        freeze: Callable[[str, DataFrame], DataFrame] | None = None,
+        overrides: dict[str, DataFrame] | None = None,
+    ):
         self.st = staging
+        self.overrides = dict(overrides or {})
         self.freeze = (lambda name, df: freeze(name, conform(df, SPECS[name]))) if freeze else None
 
     def table(self, name: str) -> DataFrame:

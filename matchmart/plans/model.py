@@ -40,12 +40,15 @@ def layer_table(fn):
 
     ``freeze(name, df)`` may checkpoint the table or write it and read it back; tables built
     later then read the frozen upstream tables instead of re-deriving them from staging.
+    ``layer.overrides`` may supply finished tables by name (published or merged versions).
     """
     name = fn.__name__
 
     @functools.wraps(fn)
     def getter(self):
         built = self.__dict__.setdefault("_built", {})
+        if name not in built and name in (self.overrides or {}):
+            built[name] = self.overrides[name]
         if name not in built:
             df = fn(self)
             if self.freeze is not None and not name.startswith("_"):
