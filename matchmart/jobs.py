@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.plans import analytics, audit, build, checks, kpi, staging_jobs
+from matchmart.plans import analytics, audit, build, checks, kpi, models, staging_jobs
 from matchmart.plans.dwh import DwhLayer
 from matchmart.plans.rel import RelLayer
 from matchmart.plans.specs import DWH_TABLES, REL_TABLES
@@ -304,3 +304,15 @@ def staging_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def staging_value_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw values that would make the layer builds fail."""
     return staging_jobs.value_violations(Staging.from_parquet(spark, source_dir))
+
+
+# Models.
+
+def map_winner_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train and evaluate the map winner model; metrics per split."""
+    return models.map_winner_model(_dwh(spark, source_dir))
+
+
+def round_winner_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train and evaluate the round winner model; metrics per split."""
+    return models.round_winner_model(_rel(spark, source_dir))
