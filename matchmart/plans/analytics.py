@@ -17,6 +17,12 @@ from matchmart.plans.dwh import DwhLayer
 from matchmart.plans.rel import RelLayer
 
 
+def _player_names(dwh: DwhLayer) -> DataFrame:
+    """One name per player id; an id with several dimension rows (a key violation that blocks
+    publishing) takes the greatest name, so per-id reports keep one row per id."""
+    return dwh.dim_player.groupBy("player_id").agg(F.max("player_name").alias("player_name"))
+
+
 def map_veto_rates(dwh: DwhLayer) -> DataFrame:
     """Per map: bans, picks, deciders and the share of bans among its veto actions."""
     v = dwh.fact_veto_action.select("map_id", "action_type")
@@ -95,7 +101,7 @@ def player_career_stats(dwh: DwhLayer) -> DataFrame:
     )
     d0 = dwh.dim_date.select(F.col("date_sk").alias("_d0"), F.col("full_date").alias("first_date"))
     d1 = dwh.dim_date.select(F.col("date_sk").alias("_d1"), F.col("full_date").alias("last_date"))
-    g = g.join(dwh.dim_player.select("player_id", "player_name"), "player_id", "left").join(d0, "_d0", "left").join(d1, "_d1", "left")
+    g = g.join(_player_names(dwh), "player_id", "left").join(d0, "_d0", "left").join(d1, "_d1", "left")
     return g.select(
         "player_id", "player_name", "maps", "kills", "deaths", "assists",
         mean3_of_decimal_sum(F.col("_rs"), F.col("_rn")).alias("avg_rating"),
@@ -147,7 +153,7 @@ def player_kd_leaders(dwh: DwhLayer, min_maps: int = 30, k: int = 20) -> DataFra
     ).where(F.col("maps") >= min_maps)
     g = g.withColumn("kd_ratio", rate3(F.col("_k"), F.col("_d")))
     top = g.orderBy(F.desc_nulls_last("kd_ratio"), F.asc("player_id")).limit(k)
-    top = top.join(dwh.dim_player.select("player_id", "player_name"), "player_id", "left")
+    top = top.join(_player_names(dwh), "player_id", "left")
     return top.select("player_id", "player_name", "maps", "kd_ratio").orderBy(
         F.desc_nulls_last("kd_ratio"), F.asc("player_id")
     )

@@ -274,7 +274,8 @@ SELECT s.player_id, p.player_name, count(*) AS maps, CAST(COALESCE(sum(kills), 0
        CASE WHEN count(rating) > 0 THEN {_mean3('sum(rating)', 'count(rating)')} END AS avg_rating,
        CASE WHEN COALESCE(sum(deaths), 0) > 0 THEN {_rate('COALESCE(sum(kills), 0)', 'COALESCE(sum(deaths), 0)')} END AS kd_ratio,
        count(DISTINCT team_id) AS teams, min(d.full_date) AS first_date, max(d.full_date) AS last_date
-FROM fact_player_map_star s JOIN dim_date d USING (date_sk) LEFT JOIN dim_player p USING (player_id)
+FROM fact_player_map_star s JOIN dim_date d USING (date_sk)
+LEFT JOIN (SELECT player_id, max(player_name) AS player_name FROM dim_player GROUP BY player_id) p USING (player_id)
 GROUP BY s.player_id, p.player_name"""
 
 EVENT_SUMMARY_SQL = LAYER_CTES + """
@@ -293,7 +294,8 @@ PLAYER_KD_LEADERS_SQL = LAYER_CTES + f"""
 , g AS (SELECT player_id, count(*) AS maps, sum(kills) AS k, sum(deaths) AS d FROM fact_player_map_star
         WHERE kills IS NOT NULL AND deaths IS NOT NULL GROUP BY player_id HAVING count(*) >= 30)
 SELECT g.player_id, p.player_name, g.maps, CASE WHEN d > 0 THEN {_rate('k', 'd')} END AS kd_ratio
-FROM g LEFT JOIN dim_player p USING (player_id) ORDER BY kd_ratio DESC NULLS LAST, g.player_id LIMIT 20"""
+FROM g LEFT JOIN (SELECT player_id, max(player_name) AS player_name FROM dim_player GROUP BY player_id) p USING (player_id)
+ORDER BY kd_ratio DESC NULLS LAST, g.player_id LIMIT 20"""
 
 TEAM_HEAD_TO_HEAD_SQL = LAYER_CTES + """
 , pm AS (SELECT match_id, map_id,
