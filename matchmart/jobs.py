@@ -316,3 +316,8 @@ def map_winner_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def round_winner_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train and evaluate the round winner model; metrics per split."""
     return models.round_winner_model(_rel(spark, source_dir))
+
+
+def map_pool_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Veto actions, vetoing matches and plays per map and month."""
+    return analytics.map_pool_by_month(_dwh(spark, source_dir))

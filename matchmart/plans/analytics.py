@@ -263,3 +263,25 @@ def team_components(dwh: DwhLayer) -> DataFrame:
     comp = connected_components(e.select("src", "dst"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select(F.col("node").alias("team_name"), "component", "component_size")
+
+
+def map_pool_by_month(dwh: DwhLayer) -> DataFrame:
+    """Which maps were in the veto pool each month: veto actions, matches vetoing it, and plays.
+
+    One row per (year_month, map_name) with at least one veto action in a dated warehouse match
+    of that month; plays counts the month's played maps of that name (0 when vetoed only).
+    """
+    months = dwh.fact_match.where(F.col("match_date").isNotNull()).select(
+        "match_id", F.date_format("match_date", "yyyy-MM").alias("year_month")
+    )
+    vetoes = dwh.fact_veto_action.select("match_id", "map_id").join(months, "match_id").groupBy(
+        "year_month", "map_id"
+    ).agg(F.count(F.lit(1)).alias("vetoes"), F.countDistinct("match_id").alias("matches"))
+    plays = dwh.fact_match_map.select("match_id", "map_id").join(months, "match_id").groupBy(
+        "year_month", "map_id"
+    ).agg(F.count(F.lit(1)).alias("plays"))
+    out = vetoes.join(plays, ["year_month", "map_id"], "left").join(dwh.dim_map, "map_id")
+    return out.select(
+        "year_month", "map_name", "vetoes", F.col("matches").cast("long").alias("matches"),
+        F.coalesce(F.col("plays"), F.lit(0)).cast("long").alias("plays"),
+    )

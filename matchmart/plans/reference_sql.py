@@ -346,3 +346,11 @@ SELECT m.map_name, count(*) AS maps_played FROM fact_match_map f JOIN dim_map m
 TEAM_WIN_RATE_ALL_SQL = LAYER_CTES + f"""
 SELECT t.team_name, {_rate('count_if(f.is_winner)', 'count(*)')} AS win_rate, count(*) AS games
 FROM fact_team_map_result f JOIN dim_team t USING (team_id) GROUP BY t.team_name"""
+
+MAP_POOL_BY_MONTH_SQL = LAYER_CTES + """
+, mo AS (SELECT match_id, strftime(match_date, '%Y-%m') AS year_month FROM fact_match WHERE match_date IS NOT NULL),
+v AS (SELECT year_month, map_id, count(*) AS vetoes, count(DISTINCT match_id) AS matches
+      FROM fact_veto_action JOIN mo USING (match_id) GROUP BY 1, 2),
+p AS (SELECT year_month, map_id, count(*) AS plays FROM fact_match_map JOIN mo USING (match_id) GROUP BY 1, 2)
+SELECT v.year_month, m.map_name, v.vetoes, v.matches, CAST(COALESCE(p.plays, 0) AS BIGINT) AS plays
+FROM v LEFT JOIN p USING (year_month, map_id) JOIN dim_map m USING (map_id)"""

@@ -36,6 +36,7 @@ QUERIES = {
     "TEAM_HEAD_TO_HEAD_SQL": lambda rel, dwh, st: analytics.team_head_to_head(dwh),
     "TEAM_ROLLING_FORM_SQL": lambda rel, dwh, st: analytics.team_rolling_form(dwh),
     "PLAYER_TEAM_HISTORY_SQL": lambda rel, dwh, st: analytics.player_team_history(dwh),
+    "MAP_POOL_BY_MONTH_SQL": lambda rel, dwh, st: analytics.map_pool_by_month(dwh),
     "STAGING_QUALITY_REPORT_SQL": lambda rel, dwh, st: staging_jobs.quality_report(st),
     "PLAYER_TOTALS_SQL": lambda rel, dwh, st: aggregates.player_totals(st.players),
     "MAP_PLAY_COUNTS_SQL": lambda rel, dwh, st: kpi.map_popularity(dwh, k=None),
