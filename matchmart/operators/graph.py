@@ -1,10 +1,10 @@
-"""Connected components of an undirected graph with DataFrame joins.
+"""Connected components of an undirected graph by alternating large-star and small-star steps.
 
-Min-label propagation: every node starts with its own label and repeatedly takes the smallest
-label among itself and its neighbours until no label changes.  Each round is two joins and a
-grouped ``min`` (partial aggregation first, so a hub node with many edges is no single-task
-bottleneck); labels are written to the shared checkpoint folder every round, so lineage stays
-one round deep.  The number of rounds is the graph's diameter plus one.
+A large-star step links every neighbour above a node to the smallest node around it; a small-star
+step does so for the neighbours below.  Alternating them keeps the components and turns each into
+a star around its smallest node, in a number of rounds that grows with the logarithm of the
+graph's size, however long its chains are.  Each step is a grouped minimum (partially aggregated
+before the shuffle, so a hub is no bottleneck) and one join.
 """
 
 from __future__ import annotations
@@ -12,34 +12,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.sources.checkpoint import reliable_checkpoint
+from matchmart.sources.checkpoint import ScratchFrames, reliable_checkpoint
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
+    below = edges.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return below.unionByName(smallest.select("a", F.col("m").alias("b"))).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """node, component: the smallest node id reachable from each node (itself included).
 
-    ``edges`` holds one row per undirected edge; self-loops are allowed.  Node ids must be
-    comparable (ints or strings).
+    ``edges`` holds one row per undirected edge; repeats and self-loops are allowed, and edges with
+    a null end are ignored.  Node ids must be comparable (ints or strings).
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull()
-    )
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = reliable_checkpoint(both, "graph-edges")
-    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
-    labels = reliable_checkpoint(labels.withColumnRenamed("a", "node"), "graph-labels")
-    for _ in range(max_rounds):
-        incoming = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
-            F.min("label").alias("nlabel")
-        )
-        updated = labels.join(incoming.withColumnRenamed("a", "node"), "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("nlabel"), F.col("label")) < F.col("label")).alias("changed"),
-        )
-        updated = reliable_checkpoint(updated, "graph-labels")
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    given = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
+    with ScratchFrames(edges.sparkSession, "graph") as scratch:
+        given = scratch.write(given.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        current, before = given.where("a <> b"), None
+        while True:
+            current = scratch.write(_small_star(_large_star(current)))
+            state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+            if state == before:
+                break
+            before = state
+        roots = given.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        labels = roots.join(current.withColumnRenamed("a", "node"), "node", "left")
+        return reliable_checkpoint(labels.select("node", F.coalesce("b", "node").alias("component")), "components")
