@@ -129,7 +129,7 @@ def rate3(num: Column | str, den: Column | str) -> Column:
     """
     n = _col(num).cast("long")
     d = _col(den).cast("long")
-    q = F.floor((n * 2000 + d) / (d * 2))
+    q = F.call_function("div", n * 2000 + d, F.nullif(d * 2, F.lit(0)))
     return F.when(d != 0, (q / F.lit(1000.0)).cast("double"))
 
 
@@ -141,7 +141,7 @@ def mean3_of_decimal_sum(total: Column | str, count: Column | str) -> Column:
     """
     s = (_col(total) * F.lit(1000000)).cast("decimal(38,0)")
     n = _col(count).cast("decimal(38,0)")
-    q = F.floor((s * 2 + n * 1000) / (n * 2000))
+    q = F.call_function("div", s * 2 + n * 1000, F.nullif(n * 2000, F.lit(0)))
     return F.when(n != 0, (q.cast("double") / F.lit(1000.0)))
 
 

@@ -16,11 +16,9 @@ shared checkpoint folder before training, since every optimiser iteration re-rea
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,9 +45,13 @@ def _fit_and_score(df: DataFrame, features: list[str], name: str, baseline: str)
     """Fit on the train split; accuracy, AUC, log loss and a simple baseline on both splits."""
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[assembler, lr]).fit(df.where(F.col("split") == "train"))
-    scored = model.transform(df).withColumn("p", vector_to_array("probability")[1])
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
+    model = lr.fit(assembler.transform(df.where(F.col("split") == "train")).select("features", "label"))
+    # Plain arithmetic on the coefficients: the scored plan holds numbers, not a model object.
+    margin = F.lit(float(model.intercept))
+    for feature, weight in zip(features, model.coefficients.toArray().tolist()):
+        margin = margin + F.col(feature) * F.lit(weight)
+    scored = df.withColumn("p", 1 / (1 + F.exp(-margin))).withColumn("prediction", (F.col("p") > 0.5).cast("double"))
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="p")
     p = F.least(F.greatest(F.col("p"), F.lit(1e-12)), F.lit(1 - 1e-12))
     agg = scored.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -74,12 +76,16 @@ def map_winner_features(dwh: DwhLayer) -> DataFrame:
         f.select("match_id", "map_id", "team_id", "full_date", "is_winner"),
         ["team_id"], ["full_date", "match_id", "map_id"], sums={"cum_wins": F.col("is_winner").cast("long")},
     )
+    # Every map of a match sees what was known before the match began.
+    start = hist.groupBy("team_id", "match_id").agg(
+        F.min("seq").alias("seq"), F.min(F.col("cum_wins") - F.col("is_winner").cast("long")).alias("won")
+    )
     back = hist.select("team_id", (F.col("seq") + 11).alias("seq"), F.col("cum_wins").alias("w11"))
-    hist = hist.join(back, ["team_id", "seq"], "left")
+    hist = start.join(back, ["team_id", "seq"], "left")
     prior_maps = F.least(F.col("seq") - 1, F.lit(10))
-    prior_wins = F.col("cum_wins") - F.col("is_winner").cast("long") - F.coalesce(F.col("w11"), F.lit(0))
+    prior_wins = F.col("won") - F.coalesce(F.col("w11"), F.lit(0))
     hist = hist.select(
-        "match_id", "map_id", "team_id",
+        "match_id", "team_id",
         F.when(prior_maps > 0, prior_wins / prior_maps).otherwise(F.lit(0.5)).alias("form"),
         F.log1p(F.col("seq") - 1).alias("experience"),
     )
@@ -91,7 +97,7 @@ def map_winner_features(dwh: DwhLayer) -> DataFrame:
         "match_id", "map_id", "team_id",
         ((F.col("cum_wins") - F.col("is_winner").cast("long") + 1) / (F.col("map_seq") + 1)).alias("map_record"),
     )
-    side = f.join(hist, ["match_id", "map_id", "team_id"]).join(on_map, ["match_id", "map_id", "team_id"])
+    side = f.join(hist, ["match_id", "team_id"]).join(on_map, ["match_id", "map_id", "team_id"])
     m = dwh.fact_match.select("match_id", "rank_1", "rank_2")
     s1 = side.where(F.col("team_slot") == 1).select(
         "match_id", "map_id", "date_sk", "result_1", "result_2", *[F.col(c).alias(f"{c}_1") for c in ("form", "experience", "map_record")]
@@ -124,15 +130,12 @@ def map_winner_model(dwh: DwhLayer, holdout: float = 0.2) -> DataFrame:
 
 def round_winner_features(rel: RelLayer) -> DataFrame:
     """One row per decided round with both values, the side, the score before it and the label."""
-    r = rel.rel_economy_round.where(
-        F.col("winner_slot").isNotNull() & F.col("team1_value").isNotNull() & F.col("team2_value").isNotNull()
-    )
     before = Window.partitionBy("match_id", "map_id").orderBy("round_number").rowsBetween(Window.unboundedPreceding, -1)
-    r = r.select(
+    r = rel.rel_economy_round.select(
         "*",
         F.coalesce(F.sum((F.col("winner_slot") == 1).cast("int")).over(before), F.lit(0)).alias("score_1"),
         F.coalesce(F.sum((F.col("winner_slot") == 2).cast("int")).over(before), F.lit(0)).alias("score_2"),
-    )
+    ).where(F.col("winner_slot").isNotNull() & F.col("team1_value").isNotNull() & F.col("team2_value").isNotNull())
     r = r.join(rel.rel_match.select("match_id", "match_date"), "match_id").where(F.col("match_date").isNotNull())
     first_half = F.col("round_number") <= 15
     starts_ct = F.lower(F.trim("t1_start")) == "ct"
