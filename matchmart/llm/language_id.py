@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from matchmart.llm.words import text_slices
 
 UNDETERMINED = "und"
+SLICE_BYTES = 2 << 20  # n-grams take some 40 times the memory of their text
 _MIX = np.uint32(0x9E3779B1)
 
 
@@ -71,7 +72,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang",
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         texts: dict[str, int] = {}
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             codes = batch.column("label").dictionary_encode()
             names = codes.dictionary.to_pylist()
             label = codes.indices.to_numpy(zero_copy_only=False)
@@ -124,7 +125,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             names, score = predict(batch.column("text"), shared.value)
             yield pa.RecordBatch.from_arrays([batch.column("id"), names, pa.array(score)], ["id", "lang_pred", "score"])
 
@@ -138,7 +139,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text_col):
+        for batch in text_slices(batches, text_col, SLICE_BYTES):
             names, score = predict(batch.column(text_col), shared.value)
             yield batch.filter(pa.array(score >= min_score) if min_score > 0 else pc.not_equal(names, UNDETERMINED))
 
