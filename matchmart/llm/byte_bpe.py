@@ -171,7 +171,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
 
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern).findall
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 8 << 20):
             stretches: dict[str, int] = {}
             codes, ends = [], [0]
             for text in batch.column("text").to_pylist():
