@@ -77,12 +77,12 @@ def prose_rules(text: Column, n_words: Column, n_chars: Column, n_symbols: Colum
     }
 
 
-def cascade_order(docs: DataFrame, rules: Mapping[str, Column], sample_rows: int = 2000) -> list[str]:
-    """Rule names by rejections per second on a sample of about ``sample_rows`` rows.
+def cascade_order(sample: DataFrame, rules: Mapping[str, Column]) -> list[str]:
+    """Rule names by rejections per second on a sample.
 
     Timing differs from run to run, and so may the order; the set of rejected documents doesn't.
     """
-    sample = docs.limit(sample_rows).cache()
+    sample = sample.cache()
     try:
         rows = sample.count()
         if not rows:
@@ -105,22 +105,26 @@ def first_rejection(rules: Mapping[str, Column], order: list[str]) -> Column:
     return chain if order else F.lit(None).cast("string")
 
 
-def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def judge(docs: DataFrame, text_col: str = "text", sample_rows: int = 2000) -> DataFrame:
     """``doc`` (the document's row), the counts behind the rules, ``base_failed`` and ``kept``.
 
     A text fails at once with under 10 words, or if over a fifth of its words stand in repeated
     windows; others are kept unless a rule of the cascade rejects them.  Null and empty texts have
-    no words and fail.  Repeated rows are judged each for itself.
+    no words and fail.  Repeated rows are judged each for itself.  The order of the rules is found on
+    about ``sample_rows`` rows from all over the table.
     """
-    rows = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    worded = rows.withColumn("words", words(F.col("text")))
-    counted = worded.select(
-        "doc", "text", F.size("words").cast("long").alias("n_words"), word_chars(F.col("words")).alias("word_chars"),
-        symbols(F.col("text")).alias("n_symbols"), repeated_lines(F.col("text")).alias("n_dup_lines"),
-        repeated_words(F.col("words")).alias("n_repeat_words"),
-    )
+
+    def counts(part: DataFrame) -> DataFrame:
+        rows = part.select(F.struct("*").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+        return rows.withColumn("words", words(F.col("text"))).select(
+            "doc", "text", F.size("words").cast("long").alias("n_words"), word_chars(F.col("words")).alias("word_chars"),
+            symbols(F.col("text")).alias("n_symbols"), repeated_lines(F.col("text")).alias("n_dup_lines"),
+            repeated_words(F.col("words")).alias("n_repeat_words"),
+        )
+
+    counted, share = counts(docs), sample_rows / max(docs.count(), 1)
     rules = prose_rules(F.col("text"), F.col("n_words"), F.col("word_chars"), F.col("n_symbols"))
-    order = cascade_order(counted, rules)
+    order = cascade_order(counts(docs.sample(share, seed=0)) if share < 1 else counted, rules)
     failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
     reason = F.when(F.col("base_failed"), F.lit("base")).otherwise(first_rejection(rules, order))
     return counted.withColumn("base_failed", failed).withColumn("kept", reason.isNull()).drop("text")
