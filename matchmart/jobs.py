@@ -1,20 +1,22 @@
 """Ready-to-run jobs: each takes a session and the folder holding the four staged exports.
 
-Every function reads ``{source_dir}/{picks,results,economy,players}.parquet`` and returns the
-lazily planned result DataFrame; nothing is collected.  The same builders are available on
+Every function reads ``{source_dir}/{picks,results,economy,players}.parquet`` and returns the result as
+a DataFrame.  Calling it may already run jobs: numbered dimensions and checked tables are written to
+the checkpoint folder first.  The same builders are available on
 ``RelLayer`` / ``DwhLayer`` for callers that already hold staging DataFrames.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.plans import analytics, audit, build, checks, kpi, models, staging_jobs
+from matchmart.plans import analytics, audit, build, checks, consistency, kpi, models, reports, staging_jobs
 from matchmart.plans.dwh import DwhLayer
 from matchmart.plans.rel import RelLayer
-from matchmart.plans.specs import DWH_TABLES, REL_TABLES
+from matchmart.plans.specs import SPECS
 from matchmart.plans.staging import Staging
 from matchmart.sources.checkpoint import checkpoint_root, reliable_checkpoint
 
@@ -156,49 +158,48 @@ def rel_top_players(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpi.rel_top_players(_rel(spark, source_dir))
 
 
-# Constraint reports and audits.  The layer tables are frozen with checkpoints in the shared
-# checkpoint folder, so each table is computed once and every report reads it.
+# Constraint reports and audits.  The tables a report needs, and those they derive from, are written
+# once to the shared checkpoint folder; the report then reads them.
 
-def _frozen_tables(spark: SparkSession, source_dir: str) -> tuple[Staging, dict[str, DataFrame]]:
+def _frozen_tables(spark: SparkSession, source_dir: str, names: Iterable[str]) -> tuple[Staging, dict[str, DataFrame]]:
     st = Staging.from_parquet(spark, source_dir)
 
-    def freeze(_name: str, df: DataFrame) -> DataFrame:
-        return reliable_checkpoint(df, _name)
+    def freeze(name: str, df: DataFrame) -> DataFrame:
+        return reliable_checkpoint(df, name)
 
-    rel, dwh = RelLayer(st, freeze), DwhLayer(st, freeze)
-    tables = {n: getattr(rel, n) for n in REL_TABLES}
-    tables.update({n: getattr(dwh, n) for n in DWH_TABLES})
-    return st, tables
+    layers = {"rel": RelLayer(st, freeze), "dwh": DwhLayer(st, freeze)}
+    return st, {n: getattr(layers[SPECS[n].layer], n) for n in names}
 
 
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null and duplicate primary keys of all 22 layer tables."""
-    return checks.primary_key_report(_frozen_tables(spark, source_dir)[1])
+    return checks.primary_key_report(_frozen_tables(spark, source_dir, SPECS)[1])
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated values of the six alternate keys."""
-    return checks.unique_report(_frozen_tables(spark, source_dir)[1])
+    return checks.unique_report(_frozen_tables(spark, source_dir, [n for n, s in SPECS.items() if s.unique])[1])
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL counts of every required column."""
-    return checks.not_null_report(_frozen_tables(spark, source_dir)[1])
+    return checks.not_null_report(_frozen_tables(spark, source_dir, [n for n, s in SPECS.items() if s.required])[1])
 
 
 def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Child rows whose declared reference matches no parent row."""
-    return checks.foreign_key_report(_frozen_tables(spark, source_dir)[1])
+    parents = {parent for s in SPECS.values() for _, parent, _ in s.references}
+    return checks.foreign_key_report(_frozen_tables(spark, source_dir, [n for n, s in SPECS.items() if s.references or n in parents])[1])
 
 
 def check_domain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Slot values outside 1 and 2."""
-    return checks.domain_report(_frozen_tables(spark, source_dir)[1])
+    return checks.domain_report(_frozen_tables(spark, source_dir, [n for n, s in SPECS.items() if s.slots])[1])
 
 
 def audit_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count of every staging, normalised and warehouse table."""
-    st, tables = _frozen_tables(spark, source_dir)
+    st, tables = _frozen_tables(spark, source_dir, SPECS)
     return audit.row_count_report(st, tables)
 
 
@@ -321,3 +322,50 @@ def round_winner_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def map_pool_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Veto actions, vetoing matches and plays per map and month."""
     return analytics.map_pool_by_month(_dwh(spark, source_dir))
+
+
+# Match reports and consistency of the exports.
+
+def map_pool_rotation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each map entered and left the pool."""
+    return reports.map_pool_rotation(_dwh(spark, source_dir))
+
+
+def economy_buy_type_win_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Round win rate by side and both teams' buy types."""
+    return reports.economy_buy_type_win_rate(_rel(spark, source_dir))
+
+
+def pistol_round_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What winning a half's first round is worth."""
+    return reports.pistol_round_impact(_rel(spark, source_dir))
+
+
+def picked_map_win_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Win rate per map, by who picked it."""
+    return reports.picked_map_win_rate(_dwh(spark, source_dir))
+
+
+def player_map_specialists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Players rated far above their own mean on one map."""
+    return reports.player_map_specialists(_dwh(spark, source_dir))
+
+
+def event_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Final table of every event."""
+    return reports.event_standings(_dwh(spark, source_dir))
+
+
+def lineup_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Record of every set of players that played together for a team."""
+    return reports.lineup_records(_dwh(spark, source_dir))
+
+
+def name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team and map names that differ only in case or white space."""
+    return consistency.name_variants(Staging.from_parquet(spark, source_dir))
+
+
+def cross_export_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches whose exports contradict each other."""
+    return consistency.cross_export_conflicts(Staging.from_parquet(spark, source_dir))

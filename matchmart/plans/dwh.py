@@ -25,6 +25,7 @@ from matchmart.plans import model
 from matchmart.plans.model import layer_table
 from matchmart.plans.specs import DWH_TABLES, SPECS, conform
 from matchmart.plans.staging import Staging
+from matchmart.sources.layers import LayerStore
 
 
 class DwhLayer:
@@ -32,7 +33,7 @@ class DwhLayer:
 
     def __init__(
         self,
-        staging: Staging,
+        staging: Staging | None,
         freeze: Callable[[str, DataFrame], DataFrame] | None = None,
         overrides: dict[str, DataFrame] | None = None,
     ):
@@ -40,6 +41,11 @@ class DwhLayer:
         self.overrides = dict(overrides or {})
         self.freeze = (lambda name, df: freeze(name, conform(df, SPECS[name]))) if freeze else None
 
+    @classmethod
+    def published(cls, store: LayerStore) -> "DwhLayer":
+        """The tables of the version published now; later versions don't change them."""
+        return cls(None, overrides=store.read_layer("dwh", DWH_TABLES))
+
     def table(self, name: str) -> DataFrame:
         return conform(getattr(self, name), SPECS[name])
 

@@ -165,16 +165,19 @@ def veto_actions(matches: DataFrame, teams: DataFrame, maps: DataFrame) -> DataF
     return long.select("match_id", "action_idx", "action_type", "team_id", "map_id")
 
 
-def economy_rounds(rows: DataFrame, maps: DataFrame) -> DataFrame:
+def economy_rounds(rows: DataFrame, maps: DataFrame, played: DataFrame | None = None) -> DataFrame:
     """Rounds 1..30 of distinct economy rows with a usable match id and a known map.
 
     Output: match_id, map_id, round_number, v1, v2 (cleaned values), winner (raw), team1_name,
     team2_name (trimmed names of the economy row), t1_start, t2_start.  A round is kept when
-    either value is present.
+    either value is present.  ``played`` (match_id, map_id) keeps only the maps it lists, which is
+    settled before the rows grow thirtyfold.
     """
     base = rows.where(F.col("_mid").isNotNull()).withColumn("_map_name", blank_to_null("_map"))
     base = base.where(F.col("_map_name").isNotNull())
     base = lookup(base, maps, F.col("_map_name"), "map_name", "map_id", "map_id", "inner")
+    if played is not None:
+        base = base.join(played.select(F.col("match_id").alias("_mid"), "map_id"), ["_mid", "map_id"], "left_semi")
     groups = [
         {
             "v1": F.col(ROUND_VALUE_1.format(n=n)),
@@ -244,11 +247,6 @@ def player_maps(rows: DataFrame, maps: DataFrame, teams: DataFrame) -> DataFrame
     )
 
 
-def match_ids(df: DataFrame) -> DataFrame:
-    """The distinct match ids of a match table, for semi-joins."""
-    return df.select("match_id").distinct()
-
-
 def semi(df: DataFrame, col: Column | str, parent_ids: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``col`` is a match id of ``parent_ids`` (no duplication)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -354,3 +354,121 @@ v AS (SELECT year_month, map_id, count(*) AS vetoes, count(DISTINCT match_id) AS
 p AS (SELECT year_month, map_id, count(*) AS plays FROM fact_match_map JOIN mo USING (match_id) GROUP BY 1, 2)
 SELECT v.year_month, m.map_name, v.vetoes, v.matches, CAST(COALESCE(p.plays, 0) AS BIGINT) AS plays
 FROM v LEFT JOIN p USING (year_month, map_id) JOIN dim_map m USING (map_id)"""
+
+MAP_POOL_ROTATION_SQL = LAYER_CTES + """
+, v AS (SELECT map_id, match_date, date_trunc('month', match_date) AS mo FROM fact_veto_action JOIN fact_match USING (match_id)
+        WHERE match_date IS NOT NULL),
+n AS (SELECT *, dense_rank() OVER (ORDER BY mo) AS k FROM v),
+s AS (SELECT *, CASE WHEN k - lag(k) OVER (PARTITION BY map_id ORDER BY k) <= 1 THEN 0 ELSE 1 END AS new FROM n),
+t AS (SELECT *, sum(new) OVER (PARTITION BY map_id ORDER BY k) AS stay FROM s)
+SELECT m.map_name, CAST(stay AS INTEGER) AS stay, min(match_date) AS entered_on,
+       CASE WHEN max(k) < (SELECT max(k) FROM n) THEN max(match_date) END AS left_on
+FROM t JOIN dim_map m USING (map_id) GROUP BY 1, 2"""
+
+_ECONOMY_SIDES = """
+, named AS (SELECT *, CASE WHEN lower(trim(t1_start, ' ')) IN ('ct', 't') THEN lower(trim(t1_start, ' ')) END AS a,
+                   CASE WHEN lower(trim(t2_start, ' ')) IN ('ct', 't') THEN lower(trim(t2_start, ' ')) END AS b FROM rel_economy_round),
+sided AS (SELECT *, CASE WHEN a = b OR (a IS NULL AND b IS NULL) THEN NULL
+                         WHEN (COALESCE(a, CASE b WHEN 'ct' THEN 't' ELSE 'ct' END) = 'ct') = (round_number <= 15) THEN 'ct' ELSE 't' END AS side1
+          FROM named)"""
+
+ECONOMY_BUY_TYPE_WIN_RATE_SQL = LAYER_CTES + _ECONOMY_SIDES + f"""
+, u AS (SELECT side1 AS side, team1_value AS own, team2_value AS other, winner_slot = 1 AS won FROM sided
+        WHERE side1 IS NOT NULL AND team1_value IS NOT NULL AND team2_value IS NOT NULL AND winner_slot IS NOT NULL
+        UNION ALL
+        SELECT CASE side1 WHEN 'ct' THEN 't' ELSE 'ct' END, team2_value, team1_value, winner_slot = 2 FROM sided
+        WHERE side1 IS NOT NULL AND team1_value IS NOT NULL AND team2_value IS NOT NULL AND winner_slot IS NOT NULL)
+SELECT side, CASE WHEN own < 5000 THEN 'eco' WHEN own < 10000 THEN 'force' ELSE 'full' END AS buy_type,
+       CASE WHEN other < 5000 THEN 'eco' WHEN other < 10000 THEN 'force' ELSE 'full' END AS opponent_buy_type,
+       count(*) AS rounds, count_if(won) AS wins, {_rate('count_if(won)', 'count(*)')} AS win_rate
+FROM u GROUP BY 1, 2, 3"""
+
+PISTOL_ROUND_IMPACT_SQL = LAYER_CTES + _ECONOMY_SIDES + f"""
+, p AS (SELECT p.round_number, p.winner_slot AS w, CASE WHEN p.winner_slot = 1 THEN p.side1 WHEN p.side1 = 'ct' THEN 't' ELSE 'ct' END AS side,
+               n.winner_slot AS nw,
+               CASE WHEN m.team1_score > m.team2_score THEN 1 WHEN m.team1_score < m.team2_score THEN 2 END AS mw
+        FROM sided p
+        LEFT JOIN rel_economy_round n ON n.match_id = p.match_id AND n.map_id = p.map_id AND n.round_number = p.round_number + 1
+        LEFT JOIN rel_match_map m ON m.match_id = p.match_id AND m.map_id = p.map_id
+        WHERE p.round_number IN (1, 16) AND p.winner_slot IS NOT NULL AND p.side1 IS NOT NULL)
+SELECT round_number, side, count(*) AS pistols, count(nw) AS next_rounds, count_if(nw = w) AS next_wins,
+       CASE WHEN count(nw) > 0 THEN {_rate('count_if(nw = w)', 'count(nw)')} END AS next_win_rate,
+       count(mw) AS maps, count_if(mw = w) AS map_wins,
+       CASE WHEN count(mw) > 0 THEN {_rate('count_if(mw = w)', 'count(mw)')} END AS map_win_rate
+FROM p GROUP BY 1, 2"""
+
+PICKED_MAP_WIN_RATE_SQL = LAYER_CTES + f"""
+, c AS (SELECT f.map_id, f.is_winner, CASE
+          WHEN EXISTS (SELECT 1 FROM fact_veto_action v WHERE v.match_id = f.match_id AND v.map_id = f.map_id
+                       AND v.action_type = 'pick' AND v.team_id = f.team_id) THEN 'own'
+          WHEN EXISTS (SELECT 1 FROM fact_veto_action v WHERE v.match_id = f.match_id AND v.map_id = f.map_id
+                       AND v.action_type = 'pick' AND v.team_id = f.opponent_id) THEN 'opponent'
+          WHEN EXISTS (SELECT 1 FROM fact_veto_action v WHERE v.match_id = f.match_id AND v.map_id = f.map_id
+                       AND v.action_type = 'decider') THEN 'decider' ELSE 'none' END AS picked_by
+        FROM fact_team_map_result f)
+SELECT m.map_name, picked_by, count(*) AS maps, count_if(is_winner) AS wins, {_rate('count_if(is_winner)', 'count(*)')} AS win_rate
+FROM c JOIN dim_map m USING (map_id) GROUP BY 1, 2"""
+
+PLAYER_MAP_SPECIALISTS_SQL = LAYER_CTES + f"""
+, r AS (SELECT player_id, map_id, rating FROM fact_player_map_star WHERE rating IS NOT NULL),
+a AS (SELECT player_id, count(*) AS maps, {_mean3('sum(rating)', 'count(*)')} AS avg_rating FROM r GROUP BY 1),
+b AS (SELECT player_id, map_id, count(*) AS maps_on_map, {_mean3('sum(rating)', 'count(*)')} AS map_rating FROM r GROUP BY 1, 2)
+SELECT b.player_id, (SELECT max(player_name) FROM dim_player p WHERE p.player_id = b.player_id) AS player_name, m.map_name,
+       maps_on_map, maps, map_rating, avg_rating, round(map_rating - avg_rating, 3) AS lift
+FROM b JOIN a USING (player_id) JOIN dim_map m USING (map_id)
+WHERE maps_on_map >= 10 AND maps >= 30 AND round(map_rating - avg_rating, 3) >= 0.1"""
+
+EVENT_STANDINGS_SQL = LAYER_CTES + """
+, rd AS (SELECT match_id, sum(COALESCE(result_1 - result_2, 0)) AS d FROM fact_match_map GROUP BY 1),
+s AS (SELECT event_id, team1_id AS team_id, COALESCE(map_wins_1 - map_wins_2, 0) AS m, COALESCE(d, 0) AS r
+      FROM fact_match LEFT JOIN rd USING (match_id) WHERE event_id IS NOT NULL
+      UNION ALL SELECT event_id, team2_id, COALESCE(map_wins_2 - map_wins_1, 0), -COALESCE(d, 0)
+      FROM fact_match LEFT JOIN rd USING (match_id) WHERE event_id IS NOT NULL),
+g AS (SELECT event_id, team_id, count(*) AS matches, count_if(m > 0) AS wins, count_if(m < 0) AS losses,
+             CAST(sum(m) AS BIGINT) AS map_diff, CAST(sum(r) AS BIGINT) AS round_diff FROM s GROUP BY 1, 2)
+SELECT g.event_id, e.event_name, t.team_name, matches, wins, losses, map_diff, round_diff,
+       CAST(rank() OVER (PARTITION BY g.event_id ORDER BY wins DESC, map_diff DESC, round_diff DESC) AS INTEGER) AS place
+FROM g JOIN dim_event e USING (event_id) JOIN dim_team t USING (team_id)"""
+
+LINEUP_RECORDS_SQL = LAYER_CTES + f"""
+, l AS (SELECT match_id, map_id, team_id, string_agg(player_id, '-' ORDER BY player_id) AS lineup
+        FROM (SELECT DISTINCT match_id, map_id, team_id, player_id FROM fact_player_map_star) GROUP BY 1, 2, 3)
+SELECT t.team_name, lineup, count(*) AS maps, count_if(is_winner) AS wins, {_rate('count_if(is_winner)', 'count(*)')} AS win_rate,
+       min(full_date) AS first_date, max(full_date) AS last_date
+FROM l JOIN fact_team_map_result USING (match_id, map_id, team_id) JOIN dim_team t USING (team_id) JOIN dim_date USING (date_sk)
+GROUP BY 1, 2"""
+
+
+def _variants(kind: str, union: str) -> str:
+    return f"""SELECT '{kind}' AS kind, arg_max(n, (c, -rk)) AS suggested, list(n ORDER BY n) AS variants, CAST(sum(c) AS BIGINT) AS cells
+FROM (SELECT n, count(*) AS c, row_number() OVER (ORDER BY n) AS rk FROM ({union}) WHERE n IS NOT NULL GROUP BY n)
+GROUP BY lower(regexp_replace(n, '[\\t-\\r\\x{{85}}\\p{{Z}}]', '', 'g')) HAVING count(*) > 1"""
+
+
+NAME_VARIANTS_SQL = f"{_variants('team', _team_union)} UNION ALL {_variants('map', _map_union)}"
+
+
+def _contradictions(table: str, a: str, b: str) -> str:
+    same, crossed = "(a = pa AND b = pb)", "(a = pb AND b = pa)"
+    rows = f"""(SELECT {_ci('x.match_id')} AS match_id, {_nb(f'x.{a}')} AS a, {_nb(f'x.{b}')} AS b, {_nb('x.date')} AS dt,
+        {_date('x.date')} AS d, {_ci('x.event_id')} AS e, p.* EXCLUDE (match_id)
+        FROM (SELECT DISTINCT * FROM {table}) x JOIN single p ON p.match_id = {_ci('x.match_id')})"""
+    named = "a IS NOT NULL AND b IS NOT NULL AND pa IS NOT NULL AND pb IS NOT NULL"
+    tests = {
+        "teams_differ": f"{named} AND NOT {same} AND NOT {crossed}",
+        "date": "dt IS NOT NULL AND pdt IS NOT NULL AND (d IS NULL OR pd IS NULL OR d <> pd)",
+        "event": "e <> pe",
+    }
+    if table != "players":
+        tests["teams_swapped"] = f"{named} AND NOT {same} AND {crossed}"
+    return " UNION ALL ".join(
+        f"SELECT match_id, '{table}' AS table_name, '{k}' AS finding, count(*) AS rows FROM {rows} WHERE {t} GROUP BY 1" for k, t in tests.items()
+    )
+
+
+CROSS_EXPORT_CONFLICTS_SQL = f"""
+WITH single AS (
+  SELECT {_ci('match_id')} AS match_id, any_value({_nb('team_1')}) AS pa, any_value({_nb('team_2')}) AS pb, any_value({_nb('date')}) AS pdt,
+         any_value({_date('date')}) AS pd, any_value({_ci('event_id')}) AS pe
+  FROM (SELECT DISTINCT * FROM picks) GROUP BY 1 HAVING count(*) = 1)
+""" + " UNION ALL ".join([_contradictions("results", "team_1", "team_2"), _contradictions("economy", "team_1", "team_2"), _contradictions("players", "team", "opponent")])

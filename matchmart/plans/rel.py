@@ -18,6 +18,7 @@ from matchmart.plans import model
 from matchmart.plans.model import layer_table
 from matchmart.plans.specs import REL_TABLES, SPECS, conform
 from matchmart.plans.staging import Staging
+from matchmart.sources.layers import LayerStore
 
 
 class RelLayer:
@@ -25,7 +26,7 @@ class RelLayer:
 
     def __init__(
         self,
-        staging: Staging,
+        staging: Staging | None,
         freeze: Callable[[str, DataFrame], DataFrame] | None = None,
         overrides: dict[str, DataFrame] | None = None,
     ):
@@ -33,6 +34,11 @@ class RelLayer:
         self.overrides = dict(overrides or {})
         self.freeze = (lambda name, df: freeze(name, conform(df, SPECS[name]))) if freeze else None
 
+    @classmethod
+    def published(cls, store: LayerStore) -> "RelLayer":
+        """The tables of the version published now; later versions don't change them."""
+        return cls(None, overrides=store.read_layer("rel", REL_TABLES))
+
     def table(self, name: str) -> DataFrame:
         return conform(getattr(self, name), SPECS[name])
 
@@ -105,9 +111,7 @@ class RelLayer:
 
     @layer_table
     def rel_economy_round(self) -> DataFrame:
-        rounds = model.economy_rounds(self.st.economy_rows, self.rel_map)
-        pairs = self.rel_match_map.select("match_id", "map_id")
-        rounds = rounds.join(pairs, ["match_id", "map_id"], "left_semi")
+        rounds = model.economy_rounds(self.st.economy_rows, self.rel_map, self.rel_match_map)
         return rounds.select(
             "match_id",
             "map_id",

@@ -2,7 +2,7 @@
 
 Every layer rule treats an exact repeat of a raw row as one row.  ``Staging`` keeps the raw
 tables (dimension builders read them whole, since they de-duplicate anyway) and lazily derives
-the de-duplicated rows with the cleaned match id ``_mid`` (and ``_pid`` for players) that the
+the de-duplicated rows with a cleaned match id ``_mid`` (and ``_pid`` for players) that the
 fact builders share.
 """
 
@@ -67,25 +67,25 @@ class Staging:
     def spark(self) -> SparkSession:
         return self.picks.sparkSession
 
-    # De-duplicated rows with cleaned keys.  Exact repeats are merged by a distributed
-    # aggregate over all columns (partial aggregation happens before the shuffle).
+    # De-duplicated rows with a usable match id.  Repeats have equal ids, so one shuffle by id serves
+    # the removal of repeats and the joins by match that follow.
+
+    def _match_rows(self, name: str) -> DataFrame:
+        rows = self.table(name).withColumn("_mid", clean_int("match_id")).where("_mid is not null")
+        return rows.repartition("_mid").dropDuplicates()
 
     @cached_property
     def picks_rows(self) -> DataFrame:
-        return self.picks.dropDuplicates().withColumn("_mid", clean_int("match_id"))
+        return self._match_rows("picks")
 
     @cached_property
     def results_rows(self) -> DataFrame:
-        return self.results.dropDuplicates().withColumn("_mid", clean_int("match_id"))
+        return self._match_rows("results")
 
     @cached_property
     def economy_rows(self) -> DataFrame:
-        return self.economy.dropDuplicates().withColumn("_mid", clean_int("match_id"))
+        return self._match_rows("economy")
 
     @cached_property
     def players_rows(self) -> DataFrame:
-        return (
-            self.players.dropDuplicates()
-            .withColumn("_mid", clean_int("match_id"))
-            .withColumn("_pid", clean_int("player_id"))
-        )
+        return self._match_rows("players").withColumn("_pid", clean_int("player_id"))

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -105,8 +104,3 @@ class LayerStore:
         if run is None:
             raise FileNotFoundError(f"layer {layer!r} has no published version under {self.root}")
         return {t: run.read(t) for t in tables}
-
-
-def write_tables(run: LayerRun, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write several tables into ``run`` and return them read back."""
-    return {n: run.write(n, df) for n, df in tables.items()}

@@ -1,7 +1,7 @@
 """Continuously updated counts over export rows arriving as a stream.
 
-Exact repeats are dropped by streaming de-duplication over the whole row (state kept in the
-checkpoint, so a repeat arriving much later still adds nothing), late rows need no special
+Exact repeats are dropped by a digest of the whole row (32 bytes of state a row, kept on disk by RocksDB
+and in the checkpoint, so a repeat arriving much later still adds nothing), late rows need no special
 handling because nothing is windowed by time, and static inputs (the picks export) join as
 stream-static joins.  Results are kept in complete mode and written per micro-batch into
 ``{output}/batch_{id}``; a retried batch rewrites the same folder, so the output is
@@ -19,6 +19,7 @@ from matchmart.operators.reshape import mirror_sides, unpivot_groups
 from matchmart.plans import model
 from matchmart.plans.staging import PLAYER_MAP_SLOTS, Staging
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -31,8 +32,14 @@ def _warehouse_matches(picks: DataFrame) -> DataFrame:
     )
 
 
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    """One of each group of equal rows; NULL and empty text differ."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    return rows.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+
+
 def _played_maps(results: DataFrame) -> DataFrame:
-    r = results.dropDuplicates()
+    r = _without_repeats(results)
     return r.select(
         clean_int("match_id").alias("match_id"),
         blank_to_null("_map").alias("map_name"),
@@ -65,7 +72,7 @@ def team_win_rates(results: DataFrame, picks: DataFrame) -> DataFrame:
 
 def player_totals(players: DataFrame) -> DataFrame:
     """Streaming maps, kills and deaths per cleaned player id over all map slots."""
-    p = players.dropDuplicates().withColumn("_pid", clean_int("player_id")).where(F.col("_pid").isNotNull())
+    p = _without_repeats(players).withColumn("_pid", clean_int("player_id")).where(F.col("_pid").isNotNull())
     groups = [
         {"map_name": blank_to_null(f"map_{n}"), "kills": F.col(f"m{n}_kills"), "deaths": F.col(f"m{n}_deaths")}
         for n in range(1, PLAYER_MAP_SLOTS + 1)
@@ -97,7 +104,13 @@ def start_complete(
     if name:
         w = w.queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    conf = agg.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings of its start
+    try:
+        return w.start()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def read_current(spark: SparkSession, output: str) -> DataFrame:

@@ -30,3 +30,13 @@ def test_kpi_reads_only_needed_columns(layers):
     plan = _plan(kpi.team_win_rate(layers[1]))
     assert "TakeOrderedAndProject" in plan or "AdaptiveSparkPlan" in plan
     assert "round30_winner" not in plan
+
+
+def test_economy_rows_are_filtered_before_they_grow(layers):
+    plan = layers[0].table("rel_economy_round")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Join LeftSemi"), "the semi-join stands below the unpivot"
+
+
+def test_repeats_are_removed_after_one_shuffle_by_match(layers):
+    plan = _plan(layers[0].st.economy_rows)
+    assert plan.count("Exchange hashpartitioning(_mid") == 1 and plan.count("Exchange") == 1

@@ -3,7 +3,7 @@ smallest scale and on the copy with NULLs, repeated rows and repeated keys."""
 
 import pytest
 
-from matchmart.plans import analytics, kpi, staging_jobs
+from matchmart.plans import analytics, consistency, kpi, reports, staging_jobs
 from matchmart.plans import reference_sql as R
 from matchmart.plans.dwh import DwhLayer
 from matchmart.plans.rel import RelLayer
@@ -37,6 +37,15 @@ QUERIES = {
     "TEAM_ROLLING_FORM_SQL": lambda rel, dwh, st: analytics.team_rolling_form(dwh),
     "PLAYER_TEAM_HISTORY_SQL": lambda rel, dwh, st: analytics.player_team_history(dwh),
     "MAP_POOL_BY_MONTH_SQL": lambda rel, dwh, st: analytics.map_pool_by_month(dwh),
+    "MAP_POOL_ROTATION_SQL": lambda rel, dwh, st: reports.map_pool_rotation(dwh),
+    "ECONOMY_BUY_TYPE_WIN_RATE_SQL": lambda rel, dwh, st: reports.economy_buy_type_win_rate(rel),
+    "PISTOL_ROUND_IMPACT_SQL": lambda rel, dwh, st: reports.pistol_round_impact(rel),
+    "PICKED_MAP_WIN_RATE_SQL": lambda rel, dwh, st: reports.picked_map_win_rate(dwh),
+    "PLAYER_MAP_SPECIALISTS_SQL": lambda rel, dwh, st: reports.player_map_specialists(dwh),
+    "EVENT_STANDINGS_SQL": lambda rel, dwh, st: reports.event_standings(dwh),
+    "LINEUP_RECORDS_SQL": lambda rel, dwh, st: reports.lineup_records(dwh),
+    "NAME_VARIANTS_SQL": lambda rel, dwh, st: consistency.name_variants(st),
+    "CROSS_EXPORT_CONFLICTS_SQL": lambda rel, dwh, st: consistency.cross_export_conflicts(st),
     "STAGING_QUALITY_REPORT_SQL": lambda rel, dwh, st: staging_jobs.quality_report(st),
     "PLAYER_TOTALS_SQL": lambda rel, dwh, st: aggregates.player_totals(st.players),
     "MAP_PLAY_COUNTS_SQL": lambda rel, dwh, st: kpi.map_popularity(dwh, k=None),
