@@ -1,8 +1,8 @@
 """A content-addressed web archive.
 
 Record headers are kept byte for byte in one table, payloads in another, each payload once under
-its SHA-256 digest.  Reading joins the two and gives every original record back; a payload whose
-bytes don't match its address stops the read.
+its SHA-256 digest.  Reading joins the two and gives every original record back; a payload that
+is missing or doesn't match its address stops the read.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ def write_archive(pages: DataFrame, folder: str, revisit_bytes: int = REVISIT_BY
     """Write one WARC record per page to ``folder``, which must not exist yet.
 
     Null html is an empty payload.  Of equal payloads of ``revisit_bytes`` or more, the page with the
-    largest id is the response.  Line breaks in a url are percent-encoded.  Page ids must be unique
-    and not null for revisits to name their response.
+    largest id is the response.  Line breaks in a url are percent-encoded.  Every row is a record,
+    repeated rows and ids too, but only unique ids let a revisit name a single response.
     """
     payload = F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8")
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"))
@@ -54,12 +54,14 @@ def write_archive(pages: DataFrame, folder: str, revisit_bytes: int = REVISIT_BY
     )
     headers.select("page_id", "address", F.encode(block, "UTF-8").alias("header")).write.parquet(f"{folder}/headers")
 
-    # Payloads stay where they are read, but for the repeats, which are few or need a shuffle anyway.
-    repeats = reliable_checkpoint(headers.where("page_id < holder").select("page_id"), "payload-repeats")
-    unique = rows.where("page_id is not null").join(repeats, "page_id", "left_anti").select("payload")
-    nameless = rows.where("page_id is null").join(keys.where("page_id is not null").select("address").distinct(), F.sha2("payload", 256) == F.col("address"), "left_anti")
-    stored = unique.unionByName(nameless.select("payload").distinct())
-    stored.select(F.sha2("payload", 256).alias("address"), "payload").write.parquet(f"{folder}/payloads")
+    # A payload that occurs once stays where it is read. The others are known by a short hash, which
+    # may pick a few too many, and are shuffled to keep one of each.
+    repeated = keys.groupBy("address").count().where("count > 1").select(F.hash("address").alias("mark")).distinct()
+    repeated = reliable_checkpoint(repeated, "payload-repeats")
+    stored = rows.select(F.sha2("payload", 256).alias("address"), "payload").withColumn("mark", F.hash("address"))
+    once = stored.join(repeated, "mark", "left_anti").select("address", "payload")
+    several = stored.join(repeated, "mark", "left_semi").select("address", "payload").dropDuplicates(["address"])
+    once.unionByName(several).write.parquet(f"{folder}/payloads")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +70,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     stored = spark.read.parquet(f"{folder}/payloads")
     sound = F.when(F.sha2("payload", 256) == F.col("address"), F.col("payload")).otherwise(
         F.raise_error(F.concat(F.lit("damaged payload "), "address")).cast("binary"))
-    return headers.join(stored.select("address", sound.alias("payload")), "address", "left").select("page_id", "header", "payload")
+    missing = F.raise_error(F.concat(F.lit("missing payload "), "address")).cast("binary")
+    records = headers.join(stored.select("address", sound.alias("payload")), "address", "left")
+    return records.select("page_id", "header", F.coalesce("payload", missing).alias("payload"))
 
 
 def header_field(name: str) -> Column:

@@ -116,6 +116,21 @@ def test_archive_round_trip(spark, tmp_path):
     assert spark.read.parquet(f"{folder}/payloads").count() == 3
 
 
+def test_archive_of_repeated_rows_and_ids(spark, tmp_path):
+    pages = [(1, "u", "twice"), (1, "u", "twice"), (5, "u", "A"), (5, "u", "B"), (7, "u", "A"), (None, "u", "B"), (None, "u", "C"), (None, "u", "C")]
+    folder = str(tmp_path / "archive")
+    web_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
+    records = web_archive.read_archive(spark, folder).collect()
+    assert Counter((r["page_id"], bytes(r["payload"]).decode()) for r in records) == Counter((i, html) for i, _, html in pages)
+    stored = spark.read.parquet(f"{folder}/payloads")
+    assert stored.count() == 4
+    damaged = str(tmp_path / "damaged")
+    spark.read.parquet(f"{folder}/headers").write.parquet(f"{damaged}/headers")
+    stored.where("payload <> encode('A', 'UTF-8')").write.parquet(f"{damaged}/payloads")
+    with pytest.raises(Exception, match="missing payload"):
+        web_archive.read_archive(spark, damaged).collect()
+
+
 def test_language_model(spark, docs):
     train = docs.where("doc_id is not null and doc_id not in (3, 9)")
     model = maxent_lm.train(train, updates=5)
