@@ -19,7 +19,10 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters or without a clear language."""
+    """Drop documents without letters or without a clear language.
+
+    If no document has a language label, only those without letters are dropped.
+    """
     model = language_id.train(docs)
     return language_id.keep_identified(docs, model, min_score=0.5)
 

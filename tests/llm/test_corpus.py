@@ -102,6 +102,15 @@ def test_language_on_held_out_texts(spark, data_root, docs):
     assert {r["lang_pred"] for r in language_id.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_unlabelled_corpus_keeps_texts_with_letters(spark, docs):
+    import corpus_pipeline
+
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    lettered = [t for t in [*TEXTS, "repeated id", "no id here"] if regex.search(r"\p{L}", t or "")]
+    assert kept.columns == unlabelled.columns and sorted(r["text"] for r in kept.collect()) == sorted(lettered)
+
+
 def test_archive_round_trip(spark, tmp_path):
     big = "é" * 600
     pages = [(1, "u1", big), (2, "u\r\n2", big), (3, None, None), (4, "u4", ""), (5, "u5", "small"), (6, "u6", "small"), (7, "u7", big)]
