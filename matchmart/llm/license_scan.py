@@ -21,7 +21,8 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 # label: keyword, and expressions for the name as texts write it (lower case, words by one space).
 LICENSES = {
     "agpl": ("affero", "(?:gnu )?affero general public"),
-    "lgpl": ("lesser", "(?:gnu )?(?:lesser|library) general public"),
+    "lgpl": ("lesser", "(?:gnu )?lesser general public"),
+    "lgpl-library": ("library", "(?:gnu )?library general public"),
     "gpl": ("general", "(?:gnu )?general public"),
     "gpl-short": ("gpl", "(?:gnu )?gpl(?:v?[23])?"),
     "lgpl-short": ("lgpl", "(?:gnu )?lgpl(?:v?[23])?"),
@@ -78,6 +79,9 @@ LICENSES = {
     "sspl": ("server", "server side public"),
 }
 
+# Labels of further names of a license.
+LABELS = {"lgpl-library": "lgpl"}
+
 # How a text names its license, strongest first: form, weight.
 FORMS = (
     ("spdx license identifier (?:{0})(?: [0-9]+)*(?: only| or later)?", 1.0),
@@ -90,7 +94,7 @@ FORMS = (
 # Sentences that stand in the license texts themselves: label, keyword, expression.
 CLAUSES = (
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", "hereby", "permission to use copy modify and or distribute this software for any purpose"),
+    ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("gpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("apache", "compliance", "you may not use this file except in compliance with the license"),
@@ -113,7 +117,7 @@ def default_rules() -> list[Rule]:
     rules = [Rule(f" {keyword} ", f" (?:{text})(?= )", label, 1.0) for label, keyword, text in CLAUSES]
     for form, weight in FORMS:
         for label, (keyword, name) in LICENSES.items():
-            rules.append(Rule(f" {keyword}", f" {form.format(name)}(?= )", label.removesuffix("-short"), weight))
+            rules.append(Rule(f" {keyword}", f" {form.format(name)}(?= )", LABELS.get(label, label.removesuffix("-short")), weight))
     return rules
 
 

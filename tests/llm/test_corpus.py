@@ -71,6 +71,12 @@ def test_licenses_and_containment(spark, docs):
     assert {d["label"] for d in row["detections"]} == {"lgpl", "zlib"}, "the shorter name inside is a part of the longer"
 
 
+def test_library_and_isc_texts_have_their_own_keywords(spark):
+    texts = [(1, "This is under the GNU Library General Public License."), (2, "Permission to use, copy, modify, and/or distribute this software for any purpose")]
+    rows = by_id(license_scan.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert rows[1]["labels"] == "gpl,lgpl" and rows[2]["labels"] == "isc"
+
+
 def test_fingerprints(spark, docs):
     signatures = by_id(docs.select("doc_id", spot_signatures.spot_signatures(F.col("text")).alias("s")))
     assert signatures[6]["s"] == signatures[13]["s"] and signatures[0]["s"] == [] and len(signatures[4]["s"]) == 1
