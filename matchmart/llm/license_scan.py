@@ -8,6 +8,7 @@ lies inside one of an earlier rule is a part of it and is dropped.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,7 +52,12 @@ LICENSES = {
     "cc-by-sa": ("creative", "creative commons attribution share ?alike"),
     "cc-by": ("creative", "creative commons attribution"),
     "cc": ("creative", "creative commons"),
-    "cc-short": ("cc", "cc by(?: nc)?(?: sa| nd)?"),
+    "cc-by-nc-nd-short": ("cc", "cc by nc nd"),
+    "cc-by-nc-sa-short": ("cc", "cc by nc sa"),
+    "cc-by-nc-short": ("cc", "cc by nc"),
+    "cc-by-nd-short": ("cc", "cc by nd"),
+    "cc-by-sa-short": ("cc", "cc by sa"),
+    "cc-by-short": ("cc", "cc by"),
     "gfdl": ("documentation", "(?:gnu )?free documentation"),
     "artistic": ("artistic", "(?:perl )?artistic"),
     "zlib": ("zlib", "zlib(?: libpng)?"),
@@ -77,17 +83,93 @@ LICENSES = {
     "upl": ("universal", "universal permissive"),
     "bsl": ("business", "business source"),
     "sspl": ("server", "server side public"),
+    "epl-short": ("epl", "epl"),
+    "edl-short": ("edl", "edl"),
+    "eupl-short": ("eupl", "eupl"),
+    "cddl-short": ("cddl", "cddl"),
+    "cpl-short": ("cpl", "cpl"),
+    "gfdl-short": ("gfdl", "(?:gnu )?gfdl"),
+    "gfdl-fdl": ("fdl", "(?:gnu )?fdl"),
+    "boost-short": ("bsl", "bsl 1 0"),
+    "bsl-short": ("bsl", "bsl(?: 1 1)?"),
+    "bsl-busl": ("busl", "busl"),
+    "ofl-short": ("ofl", "(?:sil )?ofl"),
+    "odbl-short": ("odbl", "odbl"),
+    "odc-by-short": ("odc", "odc by"),
+    "pddl-short": ("pddl", "pddl"),
+    "ms-pl-short": ("ms", "ms pl"),
+    "ms-rl-short": ("ms", "ms rl"),
+    "ibm-short": ("ipl", "ipl"),
+    "python-short": ("psf", "psf"),
+    "osl-short": ("osl", "osl"),
+    "afl-short": ("afl", "afl"),
+    "upl-short": ("upl", "upl"),
+    "sspl-short": ("sspl", "sspl"),
 }
 
 # Labels of further names of a license.
-LABELS = {"lgpl-library": "lgpl"}
+LABELS = {"lgpl-library": "lgpl", "gfdl-fdl": "gfdl", "bsl-busl": "bsl"}
+
+# SPDX identifiers by label, as tags in source files hold them.
+SPDX_IDS = {
+    "agpl": "AGPL-1.0 AGPL-1.0-only AGPL-1.0-or-later AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later",
+    "lgpl": "LGPL-2.0 LGPL-2.0-only LGPL-2.0-or-later LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later LGPLLR",
+    "gpl": "GPL-1.0 GPL-1.0-only GPL-1.0-or-later GPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0 GPL-3.0-only GPL-3.0-or-later "
+           "GPL-2.0-with-classpath-exception GPL-2.0-with-GCC-exception GPL-2.0-with-font-exception GPL-2.0-with-bison-exception GPL-3.0-with-GCC-exception",
+    "apache": "Apache-1.0 Apache-1.1 Apache-2.0",
+    "mit": "MIT MIT-0 MIT-CMU MIT-Modern-Variant MIT-advertising MIT-enna MIT-feh MIT-open-group MITNFA",
+    "x11": "X11 X11-distribute-modifications-variant",
+    "bsd-2": "BSD-2-Clause BSD-2-Clause-Patent BSD-2-Clause-Views BSD-2-Clause-FreeBSD BSD-2-Clause-NetBSD",
+    "bsd-3": "BSD-3-Clause BSD-3-Clause-Clear BSD-3-Clause-LBNL BSD-3-Clause-Attribution BSD-3-Clause-Modification BSD-3-Clause-Open-MPI "
+             "BSD-3-Clause-No-Nuclear-License BSD-3-Clause-No-Nuclear-License-2014 BSD-3-Clause-No-Nuclear-Warranty BSD-3-Clause-No-Military-License",
+    "bsd-4": "BSD-4-Clause BSD-4-Clause-UC BSD-4-Clause-Shortened",
+    "bsd": "BSD-1-Clause BSD-Protection BSD-Source-Code",
+    "0bsd": "0BSD",
+    "isc": "ISC",
+    "mpl": "MPL-1.0 MPL-1.1 MPL-2.0 MPL-2.0-no-copyleft-exception",
+    "epl": "EPL-1.0 EPL-2.0",
+    "eupl": "EUPL-1.0 EUPL-1.1 EUPL-1.2",
+    "cddl": "CDDL-1.0 CDDL-1.1",
+    "cpl": "CPL-1.0",
+    "cc0": "CC0-1.0",
+    "cc-by": "CC-BY-1.0 CC-BY-2.0 CC-BY-2.5 CC-BY-3.0 CC-BY-4.0",
+    "cc-by-sa": "CC-BY-SA-1.0 CC-BY-SA-2.0 CC-BY-SA-2.5 CC-BY-SA-3.0 CC-BY-SA-4.0",
+    "cc-by-nd": "CC-BY-ND-1.0 CC-BY-ND-2.0 CC-BY-ND-2.5 CC-BY-ND-3.0 CC-BY-ND-4.0",
+    "cc-by-nc": "CC-BY-NC-1.0 CC-BY-NC-2.0 CC-BY-NC-2.5 CC-BY-NC-3.0 CC-BY-NC-4.0",
+    "cc-by-nc-sa": "CC-BY-NC-SA-1.0 CC-BY-NC-SA-2.0 CC-BY-NC-SA-2.5 CC-BY-NC-SA-3.0 CC-BY-NC-SA-4.0",
+    "cc-by-nc-nd": "CC-BY-NC-ND-1.0 CC-BY-NC-ND-2.0 CC-BY-NC-ND-2.5 CC-BY-NC-ND-3.0 CC-BY-NC-ND-4.0",
+    "gfdl": "GFDL-1.1 GFDL-1.1-only GFDL-1.1-or-later GFDL-1.2 GFDL-1.2-only GFDL-1.2-or-later GFDL-1.3 GFDL-1.3-only GFDL-1.3-or-later",
+    "artistic": "Artistic-1.0 Artistic-1.0-cl8 Artistic-1.0-Perl Artistic-2.0",
+    "zlib": "Zlib zlib-acknowledgement",
+    "libpng": "Libpng libpng-2.0",
+    "boost": "BSL-1.0",
+    "unlicense": "Unlicense",
+    "wtfpl": "WTFPL",
+    "python": "Python-2.0 Python-2.0.1 PSF-2.0 CNRI-Python",
+    "php": "PHP-3.0 PHP-3.01",
+    "ruby": "Ruby",
+    "openssl": "OpenSSL OpenSSL-standalone",
+    "ofl": "OFL-1.0 OFL-1.0-RFN OFL-1.0-no-RFN OFL-1.1 OFL-1.1-RFN OFL-1.1-no-RFN",
+    "odbl": "ODbL-1.0",
+    "odc-by": "ODC-By-1.0",
+    "pddl": "PDDL-1.0",
+    "ms-pl": "MS-PL",
+    "ms-rl": "MS-RL",
+    "ibm": "IPL-1.0",
+    "sleepycat": "Sleepycat",
+    "postgresql": "PostgreSQL",
+    "osl": "OSL-1.0 OSL-1.1 OSL-2.0 OSL-2.1 OSL-3.0",
+    "afl": "AFL-1.1 AFL-1.2 AFL-2.0 AFL-2.1 AFL-3.0",
+    "upl": "UPL-1.0",
+    "bsl": "BUSL-1.1",
+    "sspl": "SSPL-1.0",
+}
 
 # How a text names its license, strongest first: form, weight.
 FORMS = (
-    ("spdx license identifier (?:{0})(?: [0-9]+)*(?: only| or later)?", 1.0),
     ("(?:licen[sc]ed|released|distributed|published|available|provided)(?: to you)? under (?:the )?(?:terms of )?(?:the )?(?:{0})(?: licen[sc]e)?(?: version)?(?: v?[0-9]+)*", 0.9),
     ("(?:subject to|governed by|covered by|see) (?:the )?(?:terms of )?(?:the )?(?:{0}) licen[sc]e(?: version)?(?: v?[0-9]+)*", 0.8),
-    ("licen[sc]e (?:is )?(?:the )?(?:{0})(?: licen[sc]e)?(?: version)?(?: v?[0-9]+)*", 0.7),
+    ("licen[sc]e (?:identifier |is )?(?:the )?(?:{0})(?: licen[sc]e)?(?: version)?(?: v?[0-9]+)*", 0.7),
     ("(?:{0}) licen[sc]e(?: agreement)?(?: version)?(?: v?[0-9]+)*", 0.6),
 )
 
@@ -113,11 +195,14 @@ class Rule:
 
 
 def default_rules() -> list[Rule]:
-    """Every license in every form, and the clauses, in order of priority."""
+    """The clauses, every SPDX tag, and every name in every form, in order of priority."""
     rules = [Rule(f" {keyword} ", f" (?:{text})(?= )", label, 1.0) for label, keyword, text in CLAUSES]
+    tags = [(re.sub("[^a-z0-9]+", " ", name.lower()), label) for label, names in SPDX_IDS.items() for name in names.split()]
+    for name, label in sorted(tags, key=lambda tag: -len(tag[0])):  # the longer of two that start alike goes first
+        rules.append(Rule(f" identifier {name} ", f" spdx license identifier {name}(?= )", label, 1.0))
     for form, weight in FORMS:
-        for label, (keyword, name) in LICENSES.items():
-            rules.append(Rule(f" {keyword}", f" {form.format(name)}(?= )", LABELS.get(label, label.removesuffix("-short")), weight))
+        for name, (keyword, text) in LICENSES.items():
+            rules.append(Rule(f" {keyword}", f" {form.format(text)}(?= )", LABELS.get(name, name.removesuffix("-short")), weight))
     return rules
 
 

@@ -77,6 +77,48 @@ def test_library_and_isc_texts_have_their_own_keywords(spark):
     assert rows[1]["labels"] == "gpl,lgpl" and rows[2]["labels"] == "isc"
 
 
+def samples(pattern):
+    """Texts that match the pattern; every alternative and optional part is in one of them."""
+
+    def parts(items):
+        options = [one(*item) for item in items]
+        return ["".join(o[min(i, len(o) - 1)] for o in options) for i in range(max(map(len, options), default=1))]
+
+    def one(kind, value):
+        kind = str(kind)
+        if kind == "LITERAL":
+            return [chr(value)]
+        if kind == "IN":
+            return [chr(c if isinstance(c, int) else c[0]) for _, c in value]
+        if kind == "SUBPATTERN":
+            return parts(value[-1])
+        if kind == "BRANCH":
+            return [text for branch in value[1] for text in parts(branch)]
+        if kind == "MAX_REPEAT":
+            return parts(value[2]) + [""] * (value[0] == 0)
+        return [""]  # what follows is only looked at
+
+    return parts(re._parser.parse(pattern))
+
+
+def test_every_license_rule_finds_its_texts(spark):
+    rules = license_scan.default_rules()
+    texts = [(r.label, text) for r in rules for text in samples(r.pattern)]
+    assert len(texts) > len(rules) > 400
+    for r in rules:
+        for text in samples(r.pattern):
+            assert re.fullmatch(r.pattern.removesuffix("(?= )"), text) and r.keyword in f"{text} ", (r, text)
+    tags = [(label, f"# SPDX-License-Identifier: {name}") for label, names in license_scan.SPDX_IDS.items() for name in names.split()]
+    prose = [("epl", "Released under the EPL."), ("lgpl", "This is under the GNU Library General Public License."), ("boost", "licensed under BSL-1.0"),
+             ("ms-pl", "licensed under the Ms-PL"), ("gpl", "SPDX-License-Identifier: GPL"), ("cc-by-sa", "License: CC BY-SA 4.0")]
+    table = spark.createDataFrame([(i, label, text) for i, (label, text) in enumerate(texts + tags + prose)], "doc_id long, label string, text string")
+    found = license_scan.scan_licenses(table.repartition(8)).join(table, "doc_id")
+    missed = found.where("not array_contains(split(labels, ','), label)").select("label", "text", "labels").collect()
+    assert not missed, missed[:20]
+    exact = found.where(F.col("text").startswith("# SPDX")).where("labels <> label").select("text", "labels").collect()
+    assert not exact, exact
+
+
 def test_fingerprints(spark, docs):
     signatures = by_id(docs.select("doc_id", spot_signatures.spot_signatures(F.col("text")).alias("s")))
     assert signatures[6]["s"] == signatures[13]["s"] and signatures[0]["s"] == [] and len(signatures[4]["s"]) == 1
