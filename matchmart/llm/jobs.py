@@ -1,18 +1,23 @@
-"""Jobs over a folder of corpus tables: ``documents.parquet`` and ``pages.parquet``.
+"""Jobs over a folder of corpus tables: documents, pages, embeddings and benchmark items.
 
-Each function takes (spark, folder) and returns one row per document or page.
+Each function takes (spark, folder), reads ``{table}.parquet`` and returns a DataFrame, mostly one row per
+document or page.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.llm import (
-    byte_bpe, language_id, license_scan, maxent_lm, near_duplicates, quality_cascade, source_mixing, spot_signatures, token_counts, web_archive,
+    byte_bpe, language_id, lexical_search, license_scan, maxent_lm, near_duplicates, piece_bpe, quality_cascade, source_mixing, spot_signatures, token_counts,
+    web_archive, whitening,
 )
 from matchmart.sources.checkpoint import checkpoint_root, reliable_checkpoint
 
@@ -116,3 +121,36 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = reliable_checkpoint(docs, "document-sizes")
     copies = source_mixing.SourceMix(docs, F.col("size")).copies()
     return copies.select("doc.doc_id", "doc.size", "source_size", "target", (F.col("doc.size") * F.col("copies")).alias("taken"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that resemble each benchmark item most, by its terms."""
+    return lexical_search.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the 32 leading components, with unit variance on each.
+
+    Entries are taken in steps of 1/64, so that sums over all rows are exact.
+    """
+    rows = whitening.usable(spark.read.parquet(f"{folder}/embeddings.parquet"), "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    rows = rows.select("vec_id", steps.alias("steps"))
+    return whitening.transform(rows, whitening.fit(rows, "steps"), "vec_id", "steps")
+
+
+def document_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document in sentence pieces, decode the ids again, and give a digest of both."""
+    model = piece_bpe.PieceModel.read(tokenizer_file(PIECE_MODEL))
+    coded = piece_bpe.decode(piece_bpe.encode(documents(spark, folder), model), model)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [x.values.to_numpy().astype("<u4") for x in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(x) for x in ids]), pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in ids]),
+                 pa.array([hashlib.sha256(t.encode()).hexdigest() for t in batch.column("decoded").to_pylist()])],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = coded.schema["doc_id"].dataType.simpleString()
+    return coded.mapInArrow(digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
