@@ -167,10 +167,10 @@ SPDX_IDS = {
 
 # How a text names its license, strongest first: form, weight.
 FORMS = (
-    ("(?:licen[sc]ed|released|distributed|published|available|provided)(?: to you)? under (?:the )?(?:terms of )?(?:the )?(?:{0})(?: licen[sc]e)?(?: version)?(?: v?[0-9]+)*", 0.9),
-    ("(?:subject to|governed by|covered by|see) (?:the )?(?:terms of )?(?:the )?(?:{0}) licen[sc]e(?: version)?(?: v?[0-9]+)*", 0.8),
-    ("licen[sc]e (?:identifier |is )?(?:the )?(?:{0})(?: licen[sc]e)?(?: version)?(?: v?[0-9]+)*", 0.7),
-    ("(?:{0}) licen[sc]e(?: agreement)?(?: version)?(?: v?[0-9]+)*", 0.6),
+    ("(?:licen[sc]ed|released|distributed|published|available|provided)(?: to you)? under (?:the )?(?:terms of )?(?:the )?(?:{0})(?: licen[sc]e)?(?: version)?(?: v?[0-9]+(?= ))*+", 0.9),
+    ("(?:subject to|governed by|covered by|see) (?:the )?(?:terms of )?(?:the )?(?:{0}) licen[sc]e(?: version)?(?: v?[0-9]+(?= ))*+", 0.8),
+    ("licen[sc]e (?:identifier |is )?(?:the )?(?:{0})(?: licen[sc]e)?(?: version)?(?: v?[0-9]+(?= ))*+", 0.7),
+    ("(?:{0}) licen[sc]e(?: agreement)?(?: version)?(?: v?[0-9]+(?= ))*+", 0.6),
 )
 
 # Sentences that stand in the license texts themselves: label, keyword, expression.
@@ -186,6 +186,9 @@ CLAUSES = (
 )
 
 
+MARK = "\x01"  # no word holds it
+
+
 @dataclass(frozen=True)
 class Rule:
     keyword: str
@@ -211,34 +214,59 @@ def _n_spaces(text: Column) -> Column:
 
 
 def word_spans(text: Column, pattern: Column) -> Column:
-    """First word and end word of every match in a ``word_text``, in order."""
-    hits = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), _n_spaces)
-    gaps = F.transform(F.split(text, pattern, -1), _n_spaces)
+    """First word and end word of every match in a ``word_text``, in order.
+
+    Each match gets a mark as a word of its own before it, whose place less the earlier marks is the place
+    of the match; so the time is linear in the text, however many matches there are.
+    """
+    hits = F.regexp_extract_all(text, pattern, F.lit(0))
+
+    def placed(found: Column) -> Column:
+        words = F.split(F.regexp_replace(text, pattern, F.lit(f" {MARK}$0")), " ", -1)
+        marks = F.filter(F.transform(words, lambda word, i: F.when(word == MARK, i)), lambda i: i.isNotNull())
+        firsts = F.transform(marks, lambda i, earlier: i - earlier - 1)
+        return F.zip_with(found, firsts, lambda hit, first: F.struct(first.alias("first"), (first + _n_spaces(hit)).alias("end")))
 
-    def walk(found: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<first:int,end:int>>").alias("spans"))
+    return let(hits, lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(F.array().cast("array<struct<first:int,end:int>>")))
+
+
+def _outermost(found: Column) -> Column:
+    """Detections that lie inside none of an earlier rule.
+
+    They are passed in order of their start, with those still open that a later one could lie in: of
+    these, a longer one always has a later rule, so there are few.  The verdicts are gathered as a text of
+    0 and 1, since an array would be copied element by element at every step.
+    """
+    ordered = F.array_sort(F.transform(found, lambda d: F.struct(
+        d["first"].alias("first"), (-d["end"]).alias("inverse_end"), d["rank"].alias("rank"), d["label"].alias("label"), d["weight"].alias("weight"))))
+    start = F.struct(F.array().cast("array<struct<end:int,rank:int>>").alias("open"), F.lit("").alias("kept"))
 
-        def step(state: Column, pair: Column) -> Column:
-            first = state["at"] + pair["gap"]
-            end = first + pair["hit"]
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(first.alias("first"), end.alias("end")))).alias("spans"))
+    def step(state: Column, d: Column) -> Column:
+        end = -d["inverse_end"]
+        inside = F.exists(state["open"], lambda o: (o["rank"] < d["rank"]) & (o["end"] >= end))
+        still = F.filter(state["open"], lambda o: (o["end"] > d["first"]) & ((o["rank"] < d["rank"]) | (o["end"] > end)))
+        return F.when(inside, F.struct(state["open"].alias("open"), F.concat(state["kept"], F.lit("0")).alias("kept"))).otherwise(
+            F.struct(F.concat(still, F.array(F.struct(end.alias("end"), d["rank"].alias("rank")))).alias("open"), F.concat(state["kept"], F.lit("1")).alias("kept")))
 
-        return F.aggregate(found, start, step, lambda state: state["spans"])
+    def chosen(rows: Column) -> Column:
+        verdicts = F.split(F.aggregate(rows, start, step, lambda state: state["kept"]), "", -1)
+        both = F.filter(F.arrays_zip(rows.alias("d"), verdicts.alias("kept")), lambda p: p["kept"] == "1")
+        return F.transform(both, lambda p: F.struct(
+            p["d"]["first"].alias("first"), (-p["d"]["inverse_end"]).alias("end"), p["d"]["label"].alias("label"), p["d"]["weight"].alias("weight"),
+            p["d"]["rank"].alias("rank")))
 
-    pairs = F.zip_with(hits, gaps, lambda hit, gap: F.struct(hit.alias("hit"), gap.alias("gap")))
-    return let(F.filter(pairs, lambda p: p["hit"].isNotNull()), walk)
+    return let(ordered, chosen)
 
 
 def detections(text: Column, rules: list[Rule]) -> Column:
-    """Detections in a ``word_text`` that lie inside no detection of an earlier rule."""
+    """Detections in a ``word_text`` that lie inside no detection of an earlier rule, by their start."""
     table = F.from_json(F.lit(json.dumps([asdict(r) | {"rank": i} for i, r in enumerate(rules)])),
                         "array<struct<keyword:string,pattern:string,label:string,weight:double,rank:int>>")
     gated = F.filter(table, lambda r: F.contains(text, r["keyword"]))
     found = F.flatten(F.transform(gated, lambda r: F.transform(
         word_spans(text, r["pattern"]),
         lambda s: F.struct(s["first"].alias("first"), s["end"].alias("end"), r["label"].alias("label"), r["weight"].alias("weight"), r["rank"].alias("rank")))))
-    outer = lambda a, b: (a["rank"] < b["rank"]) & (a["first"] <= b["first"]) & (a["end"] >= b["end"])
-    return let(found, lambda all_: F.filter(all_, lambda d: ~F.exists(all_, lambda o: outer(o, d))))
+    return _outermost(found)
 
 
 def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -253,8 +281,8 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None, id_col: str
     plain_text = f" (?:{'|'.join(PHRASES)})(?= )"
     phrase = F.lit(plain_text)
     empty = F.array().cast("array<struct<first:int,end:int,label:string,weight:double,rank:int>>")
-    # Every rule has one of these words, so most texts are passed over at once.
-    hint = F.col("t").rlike(" (?:licen[sc]e|spdx|released|distributed|published|available|provided|dedicated|placed|hereby|redistribut|reserved|permission)")
+    # Every default rule has one of these words, so most texts are passed over at once.
+    hint = F.lit(True) if rules is not None else F.col("t").rlike(" (?:licen[sc]e|spdx|released|distributed|published|available|provided|dedicated|placed|hereby|redistribut|reserved|permission)")
     plain = F.col("t").rlike(plain_text)
     rows = rows.select(
         id_col, (_n_spaces(F.col("t")) - 1).cast("long").alias("n_words"),

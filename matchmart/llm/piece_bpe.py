@@ -15,9 +15,10 @@ from __future__ import annotations
 import codecs
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,21 +27,14 @@ from pyspark.sql import DataFrame
 from matchmart.llm.words import text_slices
 
 SPACE = "▁"  # stands for a space within pieces
-KNOWN = 1 << 19  # entries of each table that a worker remembers
+KNOWN_CHARS = 6 << 20  # characters of encoded words that a worker remembers
+KNOWN_STATES = 1 << 20
 _stretches = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
 
 # A broken sequence of bytes is shown as one replacement character for each of its bytes.
 codecs.register_error("replace-each", lambda error: ("�" * (error.end - error.start), error.end))
 
 
-def _remember(known: dict, key, value):
-    """Keep a value for later; a full table starts anew."""
-    if len(known) >= KNOWN:
-        known.clear()
-    known[key] = value
-    return value
-
-
 @dataclass(frozen=True)
 class PieceModel:
     """Pieces by id, with the scores of those that merges may give.
@@ -91,8 +85,9 @@ class PrefixEncoder:
         self.tokens = {p: i for i, p in enumerate(model.pieces) if p in self.costs and self.merged(p) == [p]}
         self.starts = {p[:n] for p in self.tokens for n in range(len(p) + 1)}
         self.states: dict[str, tuple[str, list[tuple[int, int]]]] = {}
-        self.pairs: dict[int, bool] = {}
+        self.pairs: dict[int, dict[int, bool]] = {}
         self.words: dict[str, list[int]] = {}
+        self.learnt = 0
 
     def merged(self, text: str) -> list[str]:
         """The definition, for short texts: join the best-scored pair, of equal ones the first."""
@@ -112,54 +107,66 @@ class PrefixEncoder:
         """The state after a state and one more character, and the tokens that end there with their lengths."""
         state = next(read[i:] for i in range(len(read) + 1) if read[i:] in self.starts)
         ends = [(self.tokens[state[i:]], len(state) - i) for i in range(len(state)) if state[i:] in self.tokens]
-        return _remember(self.states, read, (state, ends))
+        if len(self.states) >= KNOWN_STATES:
+            self.states.clear()
+        self.states[read] = state, ends
+        return state, ends
 
     def can_follow(self, left: int, right: int) -> bool:
         """Whether the two tokens can stand side by side."""
         both = [self.model.pieces[left], self.model.pieces[right]]
-        return _remember(self.pairs, left << 32 | right, self.merged("".join(both)) == both)
+        fits = self.pairs.setdefault(left, {})[right] = self.merged("".join(both)) == both
+        return fits
 
-    def encode_word(self, text: str) -> list[int]:
-        """Ids of a text of any length."""
-        states, pairs, state = self.states, self.pairs, ""
+    def learn(self, words: Iterable[str]) -> None:
+        """Encode words of any length.  In sorted order each starts from the table of the one before it."""
+        states, pairs, byte_ids, pieces = self.states, self.pairs, self.byte_ids, self.model.pieces
         last = [-1]  # last token of each prefix; -1 for none, or for a character that is no piece
-        for char in text:
-            read = state + char
-            state, ends = states.get(read) or self.advance(read)
-            for token, length in ends:
-                left = last[-length]
-                if left >= 0:
-                    fits = pairs.get(left << 32 | token)
-                    if not (self.can_follow(left, token) if fits is None else fits):
-                        continue
-                last.append(token)
-                break
-            else:
-                last.append(-1)
-        ids, at, pieces = [], len(text), self.model.pieces
-        while at:
-            token = last[at]
-            if token < 0:
-                ids += [self.byte_ids[b] for b in reversed(text[at - 1].encode("utf-8", "replace"))]
-                at -= 1
-            else:
-                ids.append(token)
-                at -= len(pieces[token])
-        ids.reverse()
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text between the begin and end ids; a text that isn't empty gets a space before it."""
-        out, words = [self.model.begin], self.words
-        for word in _stretches(SPACE + text.replace(" ", SPACE)) if text else ():
-            ids = words.get(word)
-            if ids is None:
-                ids = self.encode_word(word)
-                if len(word) < 64:
-                    _remember(words, word, ids)
-            out += ids
-        out.append(self.model.end)
-        return out
+        reached, before = [""], ""
+        for word in sorted(words):
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
+            del last[shared + 1:], reached[shared + 1:]
+            state, before = reached[shared], word
+            for char in word[shared:]:
+                read = state + char
+                state, ends = states.get(read) or self.advance(read)
+                reached.append(state)
+                for token, length in ends:
+                    left = last[-length]
+                    if left >= 0:
+                        fits = pairs[left].get(token) if left in pairs else None
+                        if not (self.can_follow(left, token) if fits is None else fits):
+                            continue
+                    last.append(token)
+                    break
+                else:
+                    last.append(-1)
+            ids, at = [], len(word)
+            while at:
+                token = last[at]
+                if token < 0:
+                    ids += [byte_ids[b] for b in reversed(word[at - 1].encode("utf-8", "replace"))]
+                    at -= 1
+                else:
+                    ids.append(token)
+                    at -= len(pieces[token])
+            ids.reverse()
+            self.words[word] = ids
+            self.learnt += len(word)
+
+    def encode(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        """Ids of each text between the begin and end ids; a text that isn't empty gets a space before it."""
+        split = [_stretches(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        if self.learnt > KNOWN_CHARS:
+            self.words.clear()
+            self.learnt = 0
+        self.learn(set(chain.from_iterable(split)).difference(self.words))
+        for words in split:
+            yield [self.model.begin, *chain.from_iterable(map(self.words.__getitem__, words)), self.model.end]
 
 
 def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -173,7 +180,7 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value.encoder
         for batch in text_slices(batches, "text", 4 << 20):
-            lists = [np.array(encoder.encode(t or ""), np.int32) for t in batch.column("text").to_pylist()]
+            lists = [np.array(ids, np.int32) for ids in encoder.encode(t or "" for t in batch.column("text").to_pylist())]
             ends = np.cumsum([0, *map(len, lists)])
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(lists)))
             yield pa.RecordBatch.from_arrays([batch.column("id"), ids], ["id", "ids"])

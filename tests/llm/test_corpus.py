@@ -3,6 +3,7 @@
 import itertools
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -77,6 +78,42 @@ def test_library_and_isc_texts_have_their_own_keywords(spark):
     assert rows[1]["labels"] == "gpl,lgpl" and rows[2]["labels"] == "isc"
 
 
+def plain_scan(text, rules):
+    """Counts, places and surviving detections by their definitions."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+    flat = "".join(f" {w}" for w in words) + " "
+    phrases = [p.split() for p in license_scan.PHRASES]
+    starts = [i for i in range(len(words)) for p in phrases if words[i:i + len(p)] == p]
+    found = [(flat[:m.start()].count(" "), flat[:m.end()].count(" "), rank) for rank, r in enumerate(rules) if r.keyword in flat for m in re.finditer(r.pattern, flat)]
+    kept = [d for d in found if not any(o[2] < d[2] and o[0] <= d[0] and o[1] >= d[1] for o in found)]
+    return len(words), starts, sorted(kept)
+
+
+def test_scan_equals_its_definition(spark):
+    rnd = random.Random(9)
+    words = "released under the terms of gnu lesser general public license version 2 1 MIT License, apache mit v3 and Apache zlib bsd 3 clause see".split()
+    texts = [" ".join(rnd.choice(words) for _ in range(rnd.randint(0, 80))) for _ in range(150)] + ["mit license " * 80, None, ""]
+    rules = license_scan.default_rules()
+    rows = by_id(license_scan.scan_licenses(spark.createDataFrame([(i + 10, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(8)))
+    for i, text in enumerate(texts):
+        row = rows[i + 10]
+        n_words, starts, kept = plain_scan(text, rules)
+        assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"]) == (n_words, len(starts), min(starts, default=None), max(starts, default=None)), text
+        assert sorted((d["first"], d["end"], d["rank"]) for d in row["detections"]) == kept, text
+
+
+def test_long_runs_of_numbers_and_mentions(spark):
+    texts = [(10, "MIT License " + "12 " * 200_000), (11, "released under the mit license, " * 100_000)]
+    rows = by_id(license_scan.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert (rows[10]["n_words"], rows[10]["labels"], rows[11]["n_base"], rows[11]["last_word"]) == (200_002, "mit", 100_000, 499_998)
+
+
+def test_rules_of_the_caller_are_tried_on_every_text(spark):
+    rule = license_scan.Rule(" acme ", " acme terms(?= )", "acme", 0.4)  # a made-up name
+    row = license_scan.scan_licenses(spark.createDataFrame([(1, "By the ACME terms.")], "doc_id long, text string"), [rule]).first()
+    assert row["labels"] == "acme" and row["score"] == 0.4
+
+
 def samples(pattern):
     """Texts that match the pattern; every alternative and optional part is in one of them."""
 
