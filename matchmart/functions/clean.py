@@ -134,15 +134,16 @@ def rate3(num: Column | str, den: Column | str) -> Column:
 
 
 def mean3_of_decimal_sum(total: Column | str, count: Column | str) -> Column:
-    """Mean of non-negative decimal(18,6) values from their exact sum, rounded half up to 3 places.
+    """Mean of decimal(18,6) values from their exact sum, rounded half up to 3 places.
 
-    The sum is exact (decimal), so the mean is computed in integer micro units:
-    ``floor((2 * S + n * 1000) / (2 * n * 1000))`` thousandths, with S the sum times 10^6.
+    Ties go away from zero, so -0.0005 gives -0.001.  The sum is exact (decimal), so the mean is computed
+    in integer micro units: ``floor((2 * S + n * 1000) / (2 * n * 1000))`` thousandths, with S the size
+    of the sum times 10^6; the sign is put back at the end.
     """
     s = (_col(total) * F.lit(1000000)).cast("decimal(38,0)")
     n = _col(count).cast("decimal(38,0)")
-    q = F.call_function("div", s * 2 + n * 1000, F.nullif(n * 2000, F.lit(0)))
-    return F.when(n != 0, (q.cast("double") / F.lit(1000.0)))
+    q = F.call_function("div", F.abs(s) * 2 + n * 1000, F.nullif(n * 2000, F.lit(0)))
+    return F.when(n != 0, F.when(s < 0, -q).otherwise(q).cast("double") / F.lit(1000.0))
 
 
 def safe_kd_ratio(kills: Column | str, deaths: Column | str) -> Column:

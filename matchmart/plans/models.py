@@ -37,12 +37,18 @@ METRICS_SCHEMA = T.StructType([
 
 
 def _split(df: DataFrame, date_col: str, holdout: float) -> DataFrame:
-    cut = df.approxQuantile(date_col, [1.0 - holdout], 0.001)[0]
+    """Mark the latest ``holdout`` of the dates as test; a table without dates has no rows to mark."""
+    cut = next(iter(df.approxQuantile(date_col, [1.0 - holdout], 0.001)), None)
     return df.withColumn("split", F.when(F.col(date_col) >= F.lit(cut), "test").otherwise("train"))
 
 
 def _fit_and_score(df: DataFrame, features: list[str], name: str, baseline: str) -> DataFrame:
-    """Fit on the train split; accuracy, AUC, log loss and a simple baseline on both splits."""
+    """Fit on the train split; accuracy, AUC, log loss and a simple baseline on both splits.
+
+    Without rows to train on there is no model and no row.
+    """
+    if df.where(F.col("split") == "train").isEmpty():
+        return df.sparkSession.createDataFrame([], METRICS_SCHEMA)
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     model = lr.fit(assembler.transform(df.where(F.col("split") == "train")).select("features", "label"))

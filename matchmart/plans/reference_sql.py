@@ -44,7 +44,7 @@ def _rate(w: str, n: str) -> str:
 
 def _mean3(s: str, n: str) -> str:
     micro = f"CAST({s} * 1000000 AS HUGEINT)"
-    return f"CAST(((2 * {micro} + {n} * 1000) // (2 * {n} * 1000)) / 1000.0 AS DOUBLE)"
+    return f"CAST(sign({micro}) * ((2 * abs({micro}) + {n} * 1000) // (2 * {n} * 1000)) / 1000.0 AS DOUBLE)"
 
 
 _VETO = [

@@ -1,7 +1,7 @@
 """Scalar cleaning rules, including the deliberate quirks of the integer cleaner."""
 
 import datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.errors import PySparkException
@@ -92,3 +92,11 @@ def test_date_parts_iso_week_keeps_calendar_year(spark):
     df = spark.createDataFrame([(datetime.date(2021, 1, 1),), (datetime.date(2021, 1, 3),)], "d date")
     rows = df.select(clean.date_key("d").alias("k"), *clean.date_parts("d")).collect()
     assert [tuple(r) for r in rows] == [(20210101, 1, 1, 2021, 5, 53, False), (20210103, 3, 1, 2021, 7, 53, True)]
+
+
+def test_means_of_any_sign_equal_decimal_rounding(spark):
+    sums = [Decimal(x) for x in ("-0.5", "0.5", "-1.0005", "1.0005", "-0.0005", "-0.0004", "0", "-7", "10.000001")]
+    rows = [(s, n) for s in sums for n in (1, 2, 3, 8)]
+    df = spark.createDataFrame(rows, "s decimal(28,6), n long")
+    got = [r[0] for r in df.select(clean.mean3_of_decimal_sum("s", "n")).collect()]
+    assert got == [float((s / n).quantize(Decimal("0.001"), ROUND_HALF_UP)) for s, n in rows]
