@@ -18,7 +18,7 @@ from matchmart.sources.csv_text import csv_options, read_header, text_schema
 def landing_stream(spark: SparkSession, landing: str, header_file: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame over the CSV files of ``landing``, schema fixed by ``header_file``."""
     schema = text_schema(read_header(spark, header_file))
-    reader = spark.readStream.options(**csv_options(multi_line=True)).schema(schema)
+    reader = spark.readStream.options(**csv_options()).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(landing)
