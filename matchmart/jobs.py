@@ -13,12 +13,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.plans import analytics, audit, build, checks, consistency, kpi, models, reports, staging_jobs
+from matchmart.plans import analytics, audit, build, checks, consistency, kpi, models, quarantine, reports, staging_jobs
 from matchmart.plans.dwh import DwhLayer
 from matchmart.plans.rel import RelLayer
 from matchmart.plans.specs import SPECS
 from matchmart.plans.staging import Staging
 from matchmart.sources.checkpoint import checkpoint_root, reliable_checkpoint
+from matchmart.sources.layers import LayerStore
 
 
 def _rel(spark: SparkSession, source_dir: str) -> RelLayer:
@@ -228,6 +229,12 @@ def dwh_build(spark: SparkSession, source_dir: str, warehouse_root: str | None =
     return build.build_dwh(spark, Staging.from_parquet(spark, source_dir), root)
 
 
+def quarantine_build(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Publish the warehouse without the raw rows that would block it; rows published and set aside, by reason."""
+    store = LayerStore(spark, warehouse_root or _default_root(spark, "layers"))
+    return quarantine.quarantine_report(quarantine.build_with_quarantine(store, Staging.from_parquet(spark, source_dir)))
+
+
 # Analytics.
 
 def map_veto_rates(spark: SparkSession, source_dir: str) -> DataFrame:
