@@ -8,18 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.clean import blank_to_null, clean_int, is_blank, parse_date
+from matchmart.operators.similar_text import pairs_within
 from matchmart.plans.model import MAP_COLUMNS, TEAM_COLUMNS
 from matchmart.plans.staging import Staging
+from matchmart.sources.checkpoint import reliable_checkpoint
 
 
-def _alike_names(st: Staging, kind: str, columns: Mapping[str, list[str]]) -> DataFrame:
+def _name_cells(st: Staging, columns: Mapping[str, list[str]]) -> DataFrame:
+    """name, n, plain: every trimmed name, the cells holding it, and the name without case and white space."""
     cells = None
     for table, cols in columns.items():
         part = st.table(table).select(F.explode(F.array(*[blank_to_null(c) for c in cols])).alias("name"))
         cells = part if cells is None else cells.unionByName(part)
     names = cells.where("name is not null").groupBy("name").agg(F.count(F.lit(1)).alias("n"))
-    plain = F.lower(F.regexp_replace("name", r"\p{IsWhite_Space}+", ""))
-    groups = names.groupBy(plain.alias("plain")).agg(
+    return names.withColumn("plain", F.lower(F.regexp_replace("name", r"\p{IsWhite_Space}+", "")))
+
+
+def _alike_names(st: Staging, kind: str, columns: Mapping[str, list[str]]) -> DataFrame:
+    groups = _name_cells(st, columns).groupBy("plain").agg(
         F.min(F.struct(-F.col("n"), "name")).getField("name").alias("suggested"),
         F.sort_array(F.collect_list("name")).alias("variants"), F.sum("n").alias("cells"),
     )
@@ -34,6 +40,22 @@ def name_variants(st: Staging) -> DataFrame:
     return _alike_names(st, "team", TEAM_COLUMNS).unionByName(_alike_names(st, "map", MAP_COLUMNS))
 
 
+def misspelt_team_names(st: Staging) -> DataFrame:
+    """Pairs of team names that are one or two typing slips apart, whatever their case and white space.
+
+    The name in fewer cells is probably the slip.  Names that differ in nothing else are left to
+    ``name_variants``.
+    """
+    names = reliable_checkpoint(_name_cells(st, TEAM_COLUMNS), "team-names")
+    pairs = pairs_within(names, "plain", 2)
+    for side in ("1", "2"):
+        pairs = pairs.join(names.select(F.col("plain").alias(f"text_{side}"), F.struct("name", "n").alias(f"side_{side}")), f"text_{side}")
+    first, second = F.least("side_1", "side_2"), F.greatest("side_1", "side_2")
+    return pairs.select(
+        first["name"].alias("name_1"), second["name"].alias("name_2"), F.col("distance").cast("int").alias("distance"),
+        first["n"].alias("cells_1"), second["n"].alias("cells_2"))
+
+
 def cross_export_conflicts(st: Staging) -> DataFrame:
     """Rows of the other exports that contradict their match's only picks row, per finding.
 
