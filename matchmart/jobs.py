@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.plans import analytics, audit, build, checks, consistency, kpi, models, quarantine, reports, staging_jobs
+from matchmart.plans import analytics, audit, build, checks, consistency, kpi, models, quarantine, reports, staging_jobs, strength
 from matchmart.plans.dwh import DwhLayer
 from matchmart.plans.rel import RelLayer
 from matchmart.plans.specs import SPECS
@@ -302,6 +302,11 @@ def team_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.team_components(_dwh(spark, source_dir))
 
 
+def team_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Strength of every team from all its maps at once."""
+    return strength.team_strength(_dwh(spark, source_dir))
+
+
 # Staging profiles.
 
 def staging_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchmart.functions.clean import blank_to_null, clean_int, rate3
+from matchmart.functions.clean import DECIMAL_TYPE, blank_to_null, clean_decimal, clean_int, rate3
 from matchmart.operators.reshape import mirror_sides, unpivot_groups
 from matchmart.plans import model
 from matchmart.plans.staging import PLAYER_MAP_SLOTS, Staging
@@ -92,6 +92,26 @@ def player_totals(players: DataFrame) -> DataFrame:
     )
 
 
+def player_bests(players: DataFrame) -> DataFrame:
+    """Streaming best-rated map of every player, with the match, map and kills of that day.
+
+    Of equal ratings the lowest match id counts, then the least map name, then the most kills, NULL last.
+    Maps of matches without a pick count too.  Repeats and the order of arrival change nothing.
+    """
+    ids = [clean_int("match_id").alias("match_id"), clean_int("player_id").alias("player_id")]
+    groups = [
+        {"map_name": blank_to_null(f"map_{n}"), "kills": F.col(f"m{n}_kills"), "rating": F.col(f"m{n}_rating")}
+        for n in range(1, PLAYER_MAP_SLOTS + 1)
+    ]
+    maps = unpivot_groups(players, ids, groups, index="slot").withColumn("rating", clean_decimal("rating")).withColumn("kills", clean_int("kills"))
+    maps = maps.where("match_id is not null and player_id is not null and map_name is not null and rating is not null")
+    # The least of these is the best: what should be high is negated.
+    order = F.struct((-F.col("rating")).alias("rating"), "match_id", "map_name", F.col("kills").isNull().alias("unknown"), (-F.col("kills")).alias("kills"))
+    best = maps.groupBy("player_id").agg(F.min(order).alias("b"))
+    return best.select(
+        "player_id", (-F.col("b.rating")).cast(DECIMAL_TYPE).alias("best_rating"), "b.match_id", "b.map_name", (-F.col("b.kills")).alias("kills"))
+
+
 def start_complete(
     agg: DataFrame, output: str, checkpoint: str, available_now: bool = True, name: str | None = None
 ) -> StreamingQuery:

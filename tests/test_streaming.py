@@ -6,7 +6,7 @@ from matchmart.plans import kpi
 from matchmart.plans.dwh import DwhLayer
 from matchmart.plans.staging import STAGING_TABLES, Staging
 from matchmart.sources.csv_text import read_text_csv
-from matchmart.streaming import aggregates, ingest
+from matchmart.streaming import aggregates, changes, ingest
 from tests import golden
 
 
@@ -71,3 +71,31 @@ def test_ingest_exactly_once_across_restart(spark, tmp_path):
     exp = read_text_csv(spark, str(tmp_path / "players.csv"))
     assert got.count() == 3 and got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
     assert got.where(F.col("player_name").isNull()).count() == 1
+
+
+def test_batches_write_changed_rows_only(spark, tmp_path):
+    st = _staging(spark, tmp_path)
+    landing, out, cp = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
+    written = lambda n: spark.read.parquet(f"{out}/changes_{n:012d}").count()
+
+    def land(rows, name):
+        rows.write.parquet(f"{landing}/{name}")
+        stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(landing)
+        changes.start_changes(aggregates.team_win_rates(stream, st.picks), out, ["team_name"], cp, whole_every=3).awaitTermination()
+
+    land(st.results.where("match_id = '1'"), "a")
+    land(st.results.where("match_id = '2'"), "b")
+    land(st.results.where("match_id = '1'"), "c")  # repeats
+    assert [written(n) for n in range(3)] == [2, 2, 0], "Alpha and Bravo, then Bravo and Comet, then nobody"
+    expected = sorted(map(tuple, kpi.team_win_rate(DwhLayer(st), 1, None).collect()))
+    assert sorted(map(tuple, changes.read_latest(spark, out, ["team_name"]).collect())) == expected
+    assert spark.read.parquet(f"{out}/whole_{2:012d}").count() == 3
+    assert changes.read_latest(spark, out, ["team_name"], before=1).count() == 2 and changes.read_latest(spark, out, ["team_name"], before=0) is None
+
+
+def test_best_map_of_each_player(spark):
+    head = "match_id string, player_id string, " + ", ".join(f"map_{n} string, m{n}_kills string, m{n}_rating string" for n in (1, 2, 3))
+    rows = [("#9", "7", "Cove", "3", "1.5", "Bay", "4", "1.50", "", "9", "9.9"), ("8", " 7", "Cove ", "", "1.5", "Cove", "2", "1.5", "Arch", "1", None),
+            ("8", "7", "Dune", "50", "1.5", None, None, None, None, None, None), ("x", "7", "Cove", "1", "5", *[None] * 6), ("5", "6", "Bay", None, "-0.2", *[None] * 6)]
+    got = sorted(tuple(r) for r in aggregates.player_bests(spark.createDataFrame(rows, head)).collect())
+    assert [(p, float(b), m, n, k) for p, b, m, n, k in got] == [(6, -0.2, 5, "Bay", None), (7, 1.5, 8, "Cove", 2)]
