@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.plans import analytics, audit, build, checks, consistency, kpi, models, quarantine, reports, staging_jobs, strength
+from matchmart.plans import analytics, audit, build, checks, consistency, features, kpi, models, quarantine, reports, staging_jobs, strength, summaries
 from matchmart.plans.dwh import DwhLayer
 from matchmart.plans.rel import RelLayer
 from matchmart.plans.specs import SPECS
@@ -307,6 +307,17 @@ def team_strength(spark: SparkSession, source_dir: str) -> DataFrame:
     return strength.team_strength(_dwh(spark, source_dir))
 
 
+def pre_match_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was known about each team before each map."""
+    return features.pre_match_features(_dwh(spark, source_dir))
+
+
+def active_players_by_window(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Store monthly player summaries, then answer the last month, quarter and year before each month from them."""
+    store = LayerStore(spark, warehouse_root or _default_root(spark, "layers"))
+    return summaries.players_by_window(summaries.store_player_months(_dwh(spark, source_dir), store))
+
+
 # Staging profiles.
 
 def staging_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
