@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 from matchmart.llm.words import text_slices
 
 SPACE = "▁"  # stands for a space within pieces
-KNOWN_CHARS = 6 << 20  # characters of encoded words that a worker remembers
-KNOWN_STATES = 1 << 20
+KNOWN_CHARS = 2 << 20  # characters of encoded words that a worker remembers
+KNOWN_STATES = 1 << 18
 _stretches = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
 
 # A broken sequence of bytes is shown as one replacement character for each of its bytes.
@@ -179,7 +179,7 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
 
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value.encoder
-        for batch in text_slices(batches, "text", 4 << 20):
+        for batch in text_slices(batches, "text", 2 << 20):
             lists = [np.array(ids, np.int32) for ids in encoder.encode(t or "" for t in batch.column("text").to_pylist())]
             ends = np.cumsum([0, *map(len, lists)])
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(lists)))
