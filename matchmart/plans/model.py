@@ -73,24 +73,31 @@ MAP_COLUMNS = {
 }
 
 
-def team_dimension(st: Staging) -> DataFrame:
-    """(team_id, team_name): distinct trimmed team names of the eight team columns."""
-    names = conform_dimension([(st.table(t), cols) for t, cols in TEAM_COLUMNS.items()], "team_name")
+def team_dimension(st: Staging, known: DataFrame | None = None) -> DataFrame:
+    """(team_id, team_name): distinct trimmed team names of the eight team columns, and of a ``known`` dimension."""
+    earlier = [(known, ["team_name"])] if known is not None else []
+    names = conform_dimension([*earlier, *[(st.table(t), cols) for t, cols in TEAM_COLUMNS.items()]], "team_name")
     return with_surrogate_key(names, "team_name", "team_id")
 
 
-def map_dimension(st: Staging) -> DataFrame:
-    """(map_id, map_name): distinct trimmed names of the fourteen map columns."""
-    names = conform_dimension([(st.table(t), cols) for t, cols in MAP_COLUMNS.items()], "map_name")
+def map_dimension(st: Staging, known: DataFrame | None = None) -> DataFrame:
+    """(map_id, map_name): distinct trimmed names of the fourteen map columns, and of a ``known`` dimension."""
+    earlier = [(known, ["map_name"])] if known is not None else []
+    names = conform_dimension([*earlier, *[(st.table(t), cols) for t, cols in MAP_COLUMNS.items()]], "map_name")
     return with_surrogate_key(names, "map_name", "map_id")
 
 
-def event_dimension(st: Staging) -> DataFrame:
-    """(event_id, event_name): every cleaned event id, named by the greatest players label."""
+def event_dimension(st: Staging, known: DataFrame | None = None) -> DataFrame:
+    """(event_id, event_name): every cleaned event id, named by the greatest players label.
+
+    The events of a ``known`` dimension count as if their exports were read again.
+    """
     keys = [st.table(t).select(clean_int("event_id").alias("event_id")) for t in ("picks", "results", "economy")]
     labels = st.players.select(
         clean_int("event_id").alias("event_id"), blank_to_null("event_name").alias("event_name")
     )
+    if known is not None:
+        labels = labels.unionByName(known.select("event_id", "event_name"))
     dim = labelled_dimension(keys, labels, "event_id", "event_name")
     return dim.select("event_id", "event_name")
 

@@ -64,7 +64,17 @@ def test_interrupted_merge_changes_nothing(spark, tmp_path, monkeypatch):
         with pytest.raises(KeyboardInterrupt):
             refresh.merge_batch(spark, store, own(1))
     for match in (2, 1):
-        refresh.merge_batch(spark, store, own(match))
+        batch = own(match)
+        refresh.merge_batch(spark, store, batch)
+        written = store.published_run("staging")
+        for table in STAGING_TABLES:
+            assert written.read(table).count() == batch.table(table).count(), "a merge writes the batch's rows only"
+    assert len(staging_jobs.segments_of(written)) == 3
+    for table, df in staging_jobs.staging_of(written).tables().items():
+        assert df.exceptAll(whole[table]).isEmpty() and whole[table].exceptAll(df).isEmpty()
+    monkeypatch.setattr(staging_jobs, "MAX_SEGMENTS", 3)
+    run, everything = staging_jobs.write_staging(store, own(1), onto=written)
+    assert staging_jobs.segments_of(run) == [run.run_id] and everything.results.count() == whole["results"].count() + own(1).results.count()
     full = DwhLayer(Staging.from_tables(whole))
     for table in DWH_TABLES:
         a, b = store.read("dwh", table), full.table(table)
