@@ -82,7 +82,7 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     archive = f"{checkpoint_root(spark)}/archive-{uuid.uuid4().hex}"
     web_archive.write_archive(spark.read.parquet(f"{folder}/pages.parquet"), archive)
     field = web_archive.header_field
-    page = F.regexp_extract(field("WARC-Refers-To"), "<urn:page:(.*)>", 1)
+    page = F.regexp_extract(field("WARC-Refers-To"), "<urn:page:(.*):", 1)
     return web_archive.read_archive(spark, archive).select(
         "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"),
         field("WARC-Type").alias("record_type"), page.cast("long").alias("refers_to"))

@@ -7,11 +7,16 @@ is missing or doesn't match its address stops the read.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.sources.checkpoint import reliable_checkpoint
 
+# What a revisit record says about its response, as the format's standard names it.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 # Equal payloads from this size on are one response that the other records revisit.
 REVISIT_BYTES = 1000
 
@@ -22,33 +27,38 @@ def _lines(*fields: tuple[str, Column]) -> Column:
 
 
 def write_archive(pages: DataFrame, folder: str, revisit_bytes: int = REVISIT_BYTES, id_col: str = "page_id",
-                  url_col: str = "url", html_col: str = "html") -> None:
+                  url_col: str = "url", html_col: str = "html", written: datetime | None = None) -> None:
     """Write one WARC record per page to ``folder``, which must not exist yet.
 
-    Null html is an empty payload.  Of equal payloads of ``revisit_bytes`` or more, the page with the
+    ``written`` is the records' date, by default now.  Null html is an empty payload.  Of equal payloads of ``revisit_bytes`` or more, the page with the
     largest id is the response.  Line breaks in a url are percent-encoded.  Every row is a record,
-    repeated rows and ids too, but only unique ids let a revisit name a single response.
+    repeated rows and ids too, and has an id of its own; a revisit names its response by it and holds no
+    payload itself.
     """
     payload = F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8")
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"))
     keys = reliable_checkpoint(
-        rows.select("page_id", "url", F.sha2("payload", 256).alias("address"), F.sha1("payload").alias("sha1"), F.octet_length("payload").cast("long").alias("bytes")),
+        rows.select("page_id", F.monotonically_increasing_id().alias("row"), "url", F.sha2("payload", 256).alias("address"), F.sha1("payload").alias("sha1"), F.octet_length("payload").cast("long").alias("bytes")),
         "payload-keys",
     )
-    holders = keys.groupBy("address").agg(F.max("page_id").alias("holder"))
+    holders = keys.groupBy("address").agg(F.max(F.struct("page_id", "row")).alias("holder"))
     headers = keys.join(holders, "address")
-    revisit = (F.col("bytes") >= revisit_bytes) & (F.col("page_id") < F.col("holder"))
+    revisit = (F.col("bytes") >= revisit_bytes) & (F.col("page_id") < F.col("holder.page_id"))
+    record_id = lambda page, row: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(page).cast("string"), F.lit("")), F.lit(":"), F.col(row).cast("string"), F.lit(">"))
+    date = (written or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     url = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
     block = F.concat(
         F.lit("WARC/1.1\r\n"),
         _lines(
             ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-            ("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">"))),
+            ("WARC-Record-ID", record_id("page_id", "row")),
+            ("WARC-Date", F.lit(date)),
             ("WARC-Target-URI", url),
             ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
-            ("WARC-Refers-To", F.when(revisit, F.concat(F.lit("<urn:page:"), F.col("holder").cast("string"), F.lit(">")))),
+            ("WARC-Refers-To", F.when(revisit, record_id("holder.page_id", "holder.row"))),
+            ("WARC-Profile", F.when(revisit, SAME_PAYLOAD)),
             ("Content-Type", F.lit("text/html; charset=utf-8")),
-            ("Content-Length", F.col("bytes")),
+            ("Content-Length", F.when(revisit, 0).otherwise(F.col("bytes"))),
         ),
         F.lit("\r\n"),
     )

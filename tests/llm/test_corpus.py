@@ -206,7 +206,14 @@ def test_archive_round_trip(spark, tmp_path):
     rows = {r[0]: r[1:] for r in records.select("page_id", "payload", field("WARC-Type"), field("WARC-Refers-To"), field("WARC-Target-URI")).collect()}
     assert {i: bytes(r[0]) for i, r in rows.items()} == {i: (html or "").encode() for i, _, html in pages}
     assert {i: r[1] for i, r in rows.items()} == {1: "revisit", 2: "revisit", 3: "response", 4: "response", 5: "response", 6: "response", 7: "response"}
-    assert rows[1][2] == "<urn:page:7>" and rows[7][2] is None and rows[2][3] == "u%0D%0A2"
+    ids = {r[0]: r[1] for r in records.select("page_id", field("WARC-Record-ID")).collect()}
+    assert rows[1][2] == rows[2][2] == ids[7] and rows[7][2] is None and rows[2][3] == "u%0D%0A2"
+    for row in records.select("page_id", F.decode("header", "UTF-8").alias("h")).collect():
+        first, *lines = row["h"].removesuffix("\r\n\r\n").split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        revisit = fields["WARC-Type"] == "revisit"
+        assert first == "WARC/1.1" and re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"])
+        assert ("WARC-Profile" in fields) == revisit and int(fields["Content-Length"]) == (0 if revisit else len(rows[row["page_id"]][0]))
     assert spark.read.parquet(f"{folder}/payloads").count() == 3
 
 
@@ -214,7 +221,8 @@ def test_archive_of_repeated_rows_and_ids(spark, tmp_path):
     pages = [(1, "u", "twice"), (1, "u", "twice"), (5, "u", "A"), (5, "u", "B"), (7, "u", "A"), (None, "u", "B"), (None, "u", "C"), (None, "u", "C")]
     folder = str(tmp_path / "archive")
     web_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
-    records = web_archive.read_archive(spark, folder).collect()
+    records = web_archive.read_archive(spark, folder).withColumn("id", web_archive.header_field("WARC-Record-ID")).collect()
+    assert len({r["id"] for r in records}) == len(pages)
     assert Counter((r["page_id"], bytes(r["payload"]).decode()) for r in records) == Counter((i, html) for i, _, html in pages)
     stored = spark.read.parquet(f"{folder}/payloads")
     assert stored.count() == 4
