@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from matchmart.llm.expressions import let
 
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW = 5
+REPEATS = 20
 
 
 def words(text: Column) -> Column:
@@ -65,38 +67,78 @@ def repeated_words(word_array: Column) -> Column:
     return F.when(F.size(word_array) <= WINDOW, F.lit(0)).otherwise(let(word_array, distinct_first)).cast("long")
 
 
-def prose_rules(text: Column, n_words: Column, n_chars: Column, n_symbols: Column) -> dict[str, Column]:
-    """Conditions under which a text is no prose: markup, shouting, noise or broken tokens."""
+@dataclass(frozen=True)
+class Counts:
+    """Expressions for the counts that rules compare."""
+
+    n_words: Column
+    word_chars: Column
+    n_symbols: Column
+    n_repeat_words: Column
+
+    @classmethod
+    def of_text(cls, text: Column) -> "Counts":
+        """Each count straight from the text, so that a rule costs only what it needs itself."""
+        blank = F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")
+        return cls(F.regexp_count(text, F.lit(WORD)), F.length(blank), symbols(text), repeated_words(words(text)))
+
+
+def rules_of(text: Column, counts: Counts) -> dict[str, Column]:
+    """Conditions under which a text is no prose: too short, repetitive, markup, shouting or noise."""
     letters = F.length(F.regexp_replace(text, r"\PL+", ""))
     capitals = F.length(F.regexp_replace(text, r"\P{Lu}+", ""))
     return {
-        "symbols": n_symbols * 10 > n_words,
-        "word_length": (n_chars < n_words * 2) | (n_chars > n_words * 15),
-        "letters": letters * 2 < n_chars,
+        "few_words": counts.n_words < 10,
+        "repeated_words": counts.n_repeat_words * 100 > counts.n_words * 20,
+        "symbols": counts.n_symbols * 10 > counts.n_words,
+        "word_length": (counts.word_chars < counts.n_words * 2) | (counts.word_chars > counts.n_words * 15),
+        "letters": letters * 2 < counts.word_chars,
         "capitals": capitals * 2 > letters,
     }
 
 
-def cascade_order(sample: DataFrame, rules: Mapping[str, Column]) -> list[str]:
-    """Rule names by rejections per second on a sample.
+def rule_worth(sample: DataFrame, rules: Mapping[str, Column]) -> dict[str, float]:
+    """Rejected rows per second of every rule on a sample.
 
-    Timing differs from run to run, and so may the order; the set of rejected documents doesn't.
+    The time of a job that tests nothing is taken off.  A rule too quick to stand out from it is
+    tested on every row ``REPEATS`` times over.
     """
+
+    def timed(reject: Column, copies: int) -> tuple[int, float]:
+        rows = sample.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+        began = time.perf_counter()
+        return rows.agg(F.count_if(reject)).first()[0] // copies, time.perf_counter() - began
+
     sample = sample.cache()
     try:
-        rows = sample.count()
-        if not rows:
-            return list(rules)
-        worth = {}
+        if not sample.count():
+            return dict.fromkeys(rules, 0.0)
+        timed(F.lit(False), 1)
+        idle, worth = timed(F.lit(False), 1)[1], {}
         for name, reject in rules.items():
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(reject)).first()[0]
-            worth[name] = rejected / max(time.perf_counter() - began, 1e-6)
-        return sorted(rules, key=lambda name: -worth[name])
+            copies = 1
+            rejected, seconds = timed(reject, copies)
+            if seconds < 3 * idle:
+                copies = REPEATS
+                seconds = timed(reject, copies)[1]
+            worth[name] = rejected / max((seconds - idle) / copies, 1e-6)
+        return worth
     finally:
         sample.unpersist()
 
 
+def cascade_order(docs: DataFrame, text_col: str, sample_rows: int) -> list[str]:
+    """Names of the rules by falling rejections per second on about ``sample_rows`` whole texts.
+
+    Timing differs from run to run, and so may the order; the set of rejected documents doesn't.
+    """
+    share = sample_rows / max(docs.count(), 1)
+    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    sample = texts.sample(share, seed=0) if share < 1 else texts
+    worth = rule_worth(sample, rules_of(F.col("text"), Counts.of_text(F.col("text"))))
+    return sorted(worth, key=lambda name: -worth[name])
+
+
 def first_rejection(rules: Mapping[str, Column], order: list[str]) -> Column:
     """Name of the first rule in ``order`` that rejects, or null; later rules are not evaluated."""
     chain = F
@@ -108,28 +150,28 @@ def first_rejection(rules: Mapping[str, Column], order: list[str]) -> Column:
 def judge(docs: DataFrame, text_col: str = "text", sample_rows: int = 2000) -> DataFrame:
     """``doc`` (the document's row), the counts behind the rules, ``base_failed`` and ``kept``.
 
-    A text fails at once with under 10 words, or if over a fifth of its words stand in repeated
-    windows; others are kept unless a rule of the cascade rejects them.  Null and empty texts have
-    no words and fail.  Repeated rows are judged each for itself.  The order of the rules is found on
-    about ``sample_rows`` rows from all over the table.
+    ``base_failed`` marks texts with under 10 words, or with over a fifth of their words in repeated
+    windows.  A text is kept unless a rule of the cascade, these two included, rejects it.  Null and
+    empty texts have no words and fail.  Repeated rows are judged each for itself.  The order of the
+    rules is found on about ``sample_rows`` rows from all over the table.
     """
-
-    def counts(part: DataFrame) -> DataFrame:
-        rows = part.select(F.struct("*").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-        return rows.withColumn("words", words(F.col("text"))).select(
-            "doc", "text", F.size("words").cast("long").alias("n_words"), word_chars(F.col("words")).alias("word_chars"),
-            symbols(F.col("text")).alias("n_symbols"), repeated_lines(F.col("text")).alias("n_dup_lines"),
-            repeated_words(F.col("words")).alias("n_repeat_words"),
-        )
-
-    counted, share = counts(docs), sample_rows / max(docs.count(), 1)
-    rules = prose_rules(F.col("text"), F.col("n_words"), F.col("word_chars"), F.col("n_symbols"))
-    order = cascade_order(counts(docs.sample(share, seed=0)) if share < 1 else counted, rules)
-    failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
-    reason = F.when(F.col("base_failed"), F.lit("base")).otherwise(first_rejection(rules, order))
-    return counted.withColumn("base_failed", failed).withColumn("kept", reason.isNull()).drop("text")
-
-
-def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents that no rule rejects, with all of their columns."""
-    return judge(docs, text_col).where("kept").select("doc.*")
+    rows = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    counted = rows.withColumn("words", words(F.col("text"))).select(
+        "doc", "text", F.size("words").cast("long").alias("n_words"), word_chars(F.col("words")).alias("word_chars"),
+        symbols(F.col("text")).alias("n_symbols"), repeated_lines(F.col("text")).alias("n_dup_lines"),
+        repeated_words(F.col("words")).alias("n_repeat_words"),
+    )
+    rules = rules_of(F.col("text"), Counts(*map(F.col, ("n_words", "word_chars", "n_symbols", "n_repeat_words"))))
+    kept = first_rejection(rules, cascade_order(docs, text_col, sample_rows)).isNull()
+    return counted.withColumns({"base_failed": rules["few_words"] | rules["repeated_words"], "kept": kept}).drop("text")
+
+
+def keep_good(docs: DataFrame, text_col: str = "text", sample_rows: int = 2000) -> DataFrame:
+    """The documents that ``judge`` keeps, with all of their columns.
+
+    Every rule reads the text itself, so a rejected document costs nothing beyond the rule that
+    rejects it.  Nulls, empty texts and repeated rows are treated as in ``judge``.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    order = cascade_order(docs, text_col, sample_rows)
+    return docs.where(first_rejection(rules_of(text, Counts.of_text(text)), order).isNull())

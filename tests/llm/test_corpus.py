@@ -301,6 +301,31 @@ def test_rule_order_does_not_change_the_verdict(spark):
     assert verdict(["small", "even"]) == verdict(["even", "small"]) == {5, 7, 9, 11, 13, 15, 17, 19}
 
 
+def test_verdicts_equal_the_rules_by_hand(spark, data_root, docs):
+    """Made-up texts that one rule each rejects, beside real ones."""
+    prose = "The quick brown fox jumps over one lazy dog while seven cats look on from their wall. "
+    odd = [prose, prose.upper(), prose + "# $ % & | < > * # $ %", "a b c d e f g h i j k l", "1234 5678 " + prose[:30] + " 99 88 77 66 55 44 3333 222222 1111", prose * 3, "x" * 400 + " a b c d e f g h i"]
+    table = spark.createDataFrame([(1000 + i, t) for i, t in enumerate(odd)], "doc_id long, text string").unionByName(docs.select("doc_id", "text"))
+    table = table.unionByName(spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text"))
+
+    def good(text):
+        n, chars, marks, _, repeated = counts_of(text)
+        letters, capitals = len(regex.findall(r"\p{L}", text or "")), len(regex.findall(r"\p{Lu}", text or ""))
+        return not (n < 10 or repeated * 100 > n * 20 or marks * 10 > n or chars < n * 2 or chars > n * 15 or letters * 2 < chars or capitals * 2 > letters)
+
+    expected = Counter(r for r in table.collect() if good(r["text"]))
+    assert {r["doc_id"] for r in expected if (r["doc_id"] or 0) >= 1000} >= {1000}
+    assert Counter(r["doc"] for r in quality_cascade.judge(table).where("kept").collect()) == expected
+    assert Counter(quality_cascade.keep_good(table).collect()) == expected
+
+
+def test_dear_rules_are_worth_less(spark):
+    texts = spark.createDataFrame([(f"{i} some made-up words to read " * 60,) for i in range(300)], "text string")
+    quick, dear = F.length("text") > 0, quality_cascade.repeated_words(quality_cascade.words(F.col("text"))) >= 0
+    worth = quality_cascade.rule_worth(texts, {"dear": dear, "never": F.lit(False), "quick": quick})
+    assert worth["quick"] > worth["dear"] > worth["never"] == 0
+
+
 def groups_of(texts, n):
     sets = {}
     for i, text in texts.items():
@@ -336,8 +361,9 @@ def test_near_duplicates_of_odd_rows(docs):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
-def test_targets_and_quotas():
-    targets = source_mixing.target_sizes({"a": 100, "b": 1000, None: 10})
+def test_targets_and_quotas(spark):
+    sizes = spark.createDataFrame([("a", 100), ("b", 1000), (None, 10)], "source string, size long")
+    targets = {r["source"]: r["target"] for r in source_mixing.source_targets(sizes).collect()}
     assert targets == {"a": 200, "b": pytest.approx(1445), None: 20}
     dealt = source_mixing.deal_to_shards(np.array([70, 5, 0]), 8, np.random.default_rng(1))
     assert dealt.sum(0).tolist() == [70, 5, 0] and set(dealt.sum(1)) <= {9, 10}
@@ -356,6 +382,43 @@ def test_mix_meets_targets_and_repeats(spark, data_root, docs):
     assert empty.mixed().count() == empty.copies().count() == 0
 
 
+def test_targets_of_many_sources_equal_repeated_sharing(spark):
+    sizes = {f"host{i:03}": (i * 7919) % 1000 for i in range(300)}
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(sorted(sizes))}
+    expected, left, still = {}, 1.5 * sum(sizes.values()), set(sizes)
+    while True:
+        unit = left / sum(weight[s] for s in still)
+        above = {s for s in still if unit * weight[s] > 2 * sizes[s]}
+        if not above:
+            break
+        expected |= {s: 2 * sizes[s] for s in above}
+        left, still = left - sum(2 * sizes[s] for s in above), still - above
+    expected |= {s: unit * weight[s] for s in still}
+    table = spark.createDataFrame(list(sizes.items()), "source string, size long")
+    assert {r["source"]: r["target"] for r in source_mixing.source_targets(table).collect()} == pytest.approx(expected)
+
+
+def test_mix_of_odd_rows(spark):
+    """Made-up rows: null texts, sources and ids, repeats, a source without words, clashing names."""
+    rows = [(i, f"word {i} " * (i % 5), "ab"[i % 2], 1, "x") for i in range(400)] * 2
+    rows += [(900 + i, "some words", None, 1, "x") for i in range(50)] + [(None, "no id", "a", None, None), (990, None, "a", 1, "x"), (991, None, "empty", 1, "x")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, block int, shards string")
+    size = source_mixing.word_count(F.col("text"))
+    mix = source_mixing.SourceMix(table, size, shards=7)
+    copies = mix.copies().collect()
+    assert Counter(r["doc"] for r in copies) == Counter(table.collect())
+    taken, targets = Counter(), {}
+    for r in copies:
+        taken[r["doc"]["source"]] += len(WORD.findall(r["doc"]["text"] or "")) * r["copies"]
+        targets[r["doc"]["source"]] = r["target"]
+        assert r["copies"] <= 2
+    assert targets["empty"] == 0 and all(abs(taken[s] - t) <= 16 for s, t in targets.items())
+    assert Counter(mix.mixed().collect()) == Counter(r["doc"] for r in copies for _ in range(r["copies"]))
+    # What is taken of a block is what the shards were dealt, and shards are of nearly equal size.
+    dealt = Counter(s for r in mix.plan.collect() for s in r["shards"])
+    assert max(dealt.values()) - min(dealt.values()) <= 1 and len(dealt) == 7
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, data_root):
     import corpus_pipeline
 
