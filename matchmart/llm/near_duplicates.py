@@ -5,8 +5,8 @@ minima.  Documents with equal sets are folded into one first.  Signatures are cu
 documents that agree on a whole band are candidates.  Comparing all candidates of a band would
 grow with the square of a group of copies, so each band group is compared with its centre, the
 member that meets most others; what is not linked to its centre's component is then compared with
-that component, block by block.  A likely pair by signature counts only if the full sets confirm
-it.  Components of the links are the groups.
+that component, block by block.  Candidates are linked by their full sets alone, however much their
+signatures agree.  Components of the links are the groups.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ from matchmart.sources.checkpoint import ScratchFrames, reliable_checkpoint
 # A pair of likeness 0.8 agrees on none of 40 bands of 6 minima in 5 of a million cases.
 BANDS, ROWS = 40, 6
 MINIMA = BANDS * ROWS
-# Signatures may underrate a pair by this much (over four standard deviations at 0.8).
-SLACK = 0.11
 # Documents on either side of one block of comparisons.
 BLOCK = 500
 
@@ -62,6 +60,8 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketch(docs: DataFrame, shingle_words: int, with_sets: bool) -> DataFrame:
+    """Size and key of every document's set, with either its signature or the set itself."""
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             sizes, keys, signatures, sets = [], [], [], []
@@ -69,7 +69,7 @@ def _sketch(docs: DataFrame, shingle_words: int, with_sets: bool) -> DataFrame:
                 sizes.append(len(shingles))
                 odd = shingles * (shingles >> np.uint64(7) | np.uint64(1))
                 keys.append(f"{len(shingles)}:{shingles.sum():x}:{odd.sum():x}" if len(shingles) else None)
-                signatures.append(signature(shingles).tobytes())
+                signatures.append(b"" if with_sets else signature(shingles).tobytes())
                 sets.append(shingles.tobytes() if with_sets else b"")
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.string()), pa.array(signatures, pa.binary()), pa.array(sets, pa.binary())],
@@ -89,23 +89,19 @@ def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``pairs`` (a, b) that are alike by signature and by their full sets."""
+    """The rows of ``pairs`` (a, b) whose full sets are alike."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sig_a, sig_b, set_a, set_b = (batch.column(i).to_pylist() for i in range(2, 6))
-            keep = [
-                (np.frombuffer(sa, np.uint16) == np.frombuffer(sb, np.uint16)).mean() >= percent / 100 - SLACK
-                and _alike(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent)
-                for sa, sb, a, b in zip(sig_a, sig_b, set_a, set_b)
-            ]
+            sets_a, sets_b = (batch.column(i).to_pylist() for i in (2, 3))
+            keep = [_alike(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent) for a, b in zip(sets_a, sets_b)]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     full = pairs
     for side in "ab":
-        full = full.join(sets.select(F.col("id").alias(side), F.col("signature").alias(f"s{side}"), F.col("shingles").alias(f"w{side}")), side)
+        full = full.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"w{side}")), side)
     kind = pairs.schema["a"].dataType.simpleString()
-    return full.select("a", "b", "sa", "sb", "wa", "wb").mapInArrow(confirm, f"a {kind}, b {kind}")
+    return full.select("a", "b", "wa", "wb").mapInArrow(confirm, f"a {kind}, b {kind}")
 
 
 def _block_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -114,7 +110,6 @@ def _block_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     Only links between documents not yet joined are kept, so a block gives fewer links than rows.
     """
     rows = rows.sort_values("id", kind="stable").reset_index(drop=True)
-    signatures = np.stack([np.frombuffer(s, np.uint16) for s in rows["signature"]])
     sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)])
@@ -124,16 +119,12 @@ def _block_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     marked = np.zeros(codes.max() + 1, bool)
     found = []
     for x in np.flatnonzero(loose):
-        near = (signatures == signatures[x]).mean(1) >= percent / 100 - SLACK
-        near &= group != group[x]
-        near = np.flatnonzero(near)
-        if not len(near):
-            continue
-        marked[:] = False
-        marked[codes[starts[x]:starts[x + 1]]] = True
-        for y in near:
-            both = int(marked[codes[starts[y]:starts[y + 1]]].sum())
-            if group[y] != group[x] and 100 * both >= percent * (sizes[x] + sizes[y] - both):
+        own = codes[starts[x]:starts[x + 1]]
+        marked[own] = True
+        both = np.add.reduceat(marked[codes], starts[:-1], dtype=np.int64)
+        marked[own] = False
+        for y in np.flatnonzero((100 * both >= percent * (sizes + sizes[x] - both)) & (group != group[x])):
+            if group[y] != group[x]:
                 found.append((ids[x], ids[y]))
                 group[group == group[y]] = group[x]
     return pd.DataFrame(found, columns=["a", "b"]).astype({"a": ids.dtype, "b": ids.dtype})
@@ -162,7 +153,7 @@ def _loose_links(met: DataFrame, links: DataFrame, sets: DataFrame, scratch: Scr
     compared = left.unionByName(right).groupBy("family", "i", "j", "id", "component").agg(F.max("loose").alias("loose"))
     kind = sets.schema["id"].dataType.simpleString()
     return (
-        compared.join(sets.select("id", "signature", "shingles"), "id")
+        compared.join(sets.select("id", "shingles"), "id")
         .groupBy("family", "i", "j")
         .applyInPandas(lambda block: _block_links(block, percent), f"a {kind}, b {kind}")
     )
@@ -194,7 +185,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         met = scratch.write(members.join(centres, "band").where("id <> centre").select("id", "centre").distinct())
         texts = source.join(popular.select("id"), "id", "left_semi")
         sets = _sketch(texts, shingle_words, True).where("set_key is not null")
-        sets = scratch.write(sets.join(firsts.withColumnRenamed("first", "id"), ["id", "set_key"], "left_semi"))
+        sets = scratch.write(sets.drop("signature").join(firsts.withColumnRenamed("first", "id"), ["id", "set_key"], "left_semi"))
 
         links = scratch.write(_confirmed(met.select(F.col("id").alias("a"), F.col("centre").alias("b")), sets, percent))
         more = scratch.write(_loose_links(met, links, sets, scratch, percent))
