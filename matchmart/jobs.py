@@ -13,11 +13,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.plans import analytics, audit, build, checks, consistency, features, kpi, models, quarantine, reports, staging_jobs, strength, summaries
+from matchmart.plans import analytics, audit, build, checks, consistency, features, kpi, map_sheets as sheets, models, quarantine, reports, staging_jobs, strength, summaries
 from matchmart.plans.dwh import DwhLayer
 from matchmart.plans.rel import RelLayer
 from matchmart.plans.specs import SPECS
 from matchmart.plans.staging import Staging
+from matchmart.sources.buckets import BucketStore
 from matchmart.sources.checkpoint import checkpoint_root, reliable_checkpoint
 from matchmart.sources.layers import LayerStore
 
@@ -318,6 +319,12 @@ def active_players_by_window(spark: SparkSession, source_dir: str, warehouse_roo
     return summaries.players_by_window(summaries.store_player_months(_dwh(spark, source_dir), store))
 
 
+def map_sheets(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Store the facts in buckets of the match id, then join them into one wide row per played map."""
+    store = BucketStore(spark, warehouse_root or _default_root(spark, "buckets"), "match_id")
+    return sheets.map_sheets(sheets.store_match_facts(_dwh(spark, source_dir), store))
+
+
 # Staging profiles.
 
 def staging_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
