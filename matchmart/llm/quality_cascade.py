@@ -20,6 +20,7 @@ from matchmart.llm.expressions import let
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW = 5
 REPEATS = 20
+SAMPLE_TASKS = 8
 
 
 def words(text: Column) -> Column:
@@ -109,7 +110,7 @@ def rule_worth(sample: DataFrame, rules: Mapping[str, Column]) -> dict[str, floa
         began = time.perf_counter()
         return rows.agg(F.count_if(reject)).first()[0] // copies, time.perf_counter() - began
 
-    sample = sample.cache()
+    sample = sample.repartition(SAMPLE_TASKS).cache()  # few rows from all over the table: the jobs below stay short
     try:
         if not sample.count():
             return dict.fromkeys(rules, 0.0)
