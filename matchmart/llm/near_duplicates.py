@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.llm.words import split_words, text_slices
+from matchmart.llm.words import gather_runs, split_words, text_slices
 from matchmart.operators.graph import connected_components
 from matchmart.sources.checkpoint import ScratchFrames, reliable_checkpoint
 
@@ -116,13 +116,12 @@ def _block_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
     group = pd.factorize(rows["component"])[0]
     loose, ids = rows["loose"].to_numpy(), rows["id"].to_numpy()
-    marked = np.zeros(codes.max() + 1, bool)
+    # Who holds each shingle, so that a document meets only those that share one with it.
+    holders = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)[np.argsort(codes, kind="stable")]
+    ends = np.cumsum(np.bincount(codes))
     found = []
     for x in np.flatnonzero(loose):
-        own = codes[starts[x]:starts[x + 1]]
-        marked[own] = True
-        both = np.add.reduceat(marked[codes], starts[:-1], dtype=np.int64)
-        marked[own] = False
+        both = np.bincount(gather_runs(holders, ends, codes[starts[x]:starts[x + 1]])[0], minlength=len(ids))
         for y in np.flatnonzero((100 * both >= percent * (sizes + sizes[x] - both)) & (group != group[x])):
             if group[y] != group[x]:
                 found.append((ids[x], ids[y]))
