@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from matchmart.operators.checks import foreign_key_missing
 from matchmart.plans import audit, build, checks, kpi, published
 from matchmart.plans.dwh import DwhLayer
 from matchmart.plans.rel import RelLayer
@@ -62,3 +63,10 @@ def test_published_layers_stay_on_one_version(spark, tmp_path):
     rows = {(r["kpi"], r["name_1"], r["name_2"]): (r["value"], r["maps"]) for r in published.kpi_overview(*opened[1]).collect()}
     assert rows == {("kpi_map_popularity", "Cove", ""): (None, 2), ("kpi_map_popularity", "Dune", ""): (None, 1),
                     ("rel_top_maps", "Cove", ""): (None, 3), ("rel_top_maps", "Dune", ""): (None, 1)}
+
+
+def test_references_are_checked_without_broadcasts(spark):
+    child = spark.createDataFrame([(1,), (2,), (2,), (3,), (3,), (None,)], "a int")
+    missing = foreign_key_missing(child, ["a"], spark.createDataFrame([(1,), (1,), (None,)], "b int"), ["b"])
+    assert missing.collect() == [(4,)]
+    assert "Broadcast" not in missing._jdf.queryExecution().executedPlan().toString()
