@@ -1,37 +1,44 @@
 """Pairs of short texts within a small edit distance, without comparing all pairs.
 
-A text cut into d + 1 pieces keeps at least one of them whole when d characters change, and that piece
-moves by d places at most.  So each text is filed under its pieces and looked up by every stretch of
-another text that could be such a piece; only texts that meet this way are measured.
+When d edits lie between two texts, deleting up to d characters from each can make them equal.  So every
+text is filed under all that is left of it after up to d deletions, and only texts that meet there are
+measured.  What is left keeps nearly the whole text, so texts that merely share a common word don't meet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.sources.checkpoint import reliable_checkpoint
 
-def _pieces(length: Column, n: int) -> Column:
-    """Start (from 0), size and number of the n pieces that texts of a length are cut into."""
-    edge = lambda i: F.floor(length * i / n).cast("int")
-    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.struct(edge(i).alias("start"), (edge(i + 1) - edge(i)).alias("size"), i.alias("piece")))
+
+def _remainders(rows: DataFrame, distance: int) -> DataFrame:
+    """id, left: a hash of each text that up to ``distance`` deletions leave of a row's ``text``."""
+    level = rows.select("id", F.col("text").alias("left"), F.lit(1).alias("start"))
+    out = level
+    for _ in range(distance):
+        # Deleting from left to right reaches every choice of characters once.
+        cut = level.where("start <= length(left)").select("id", "left", F.explode(F.expr("sequence(start, length(left))")).alias("start"))
+        level = cut.select("id", F.expr("concat(substring(left, 1, start - 1), substring(left, start + 1))").alias("left"), "start")
+        out = out.unionByName(level)
+    return out.select("id", F.xxhash64("left").alias("left")).distinct()
 
 
 def pairs_within(texts: DataFrame, column: str, distance: int = 2) -> DataFrame:
     """text_1, text_2, distance: all pairs of different texts at most ``distance`` edits apart, text_1 being less.
 
-    An edit inserts, deletes or replaces one character.  Nulls are ignored, repeats count once.  Texts of up
-    to ``distance`` characters have empty pieces and so meet all texts of about their length.
+    An edit inserts, deletes or replaces one character.  Nulls are ignored, repeats count once.  The work grows
+    with the number of texts times their length to the power of ``distance``, so texts should be short.
     """
-    rows = texts.select(F.col(column).alias("text")).where("text is not null").distinct().withColumn("size", F.length("text"))
-    filed = rows.select(F.col("text").alias("long"), F.col("size").alias("length"), F.explode(_pieces(F.col("size"), distance + 1)).alias("p")).select(
-        "long", "length", "p.piece", F.expr("substring(long, p.start + 1, p.size)").alias("part"))
-    # The shorter text of a pair looks the longer one up.
-    asked = rows.select("text", "size", F.explode(F.sequence(F.col("size"), F.col("size") + distance)).alias("length"))
-    asked = asked.select("text", "size", "length", F.explode(_pieces(F.col("length"), distance + 1)).alias("p"))
-    first, last = F.greatest(F.col("p.start") - distance, F.lit(0)), F.least(F.col("p.start") + distance, F.col("size") - F.col("p.size"))
-    asked = asked.where(first <= last).select("text", "length", "p.piece", "p.size", F.explode(F.sequence(first, last)).alias("start"))
-    asked = asked.select("text", "length", "piece", F.expr("substring(text, start + 1, size)").alias("part")).distinct()
-    met = asked.join(filed, ["length", "piece", "part"]).where("text <> long").select(F.least("text", "long").alias("text_1"), F.greatest("text", "long").alias("text_2"))
-    measured = met.distinct().withColumn("distance", F.levenshtein("text_1", "text_2", distance))
+    rows = texts.select(F.col(column).alias("text")).where("text is not null").distinct()
+    rows = reliable_checkpoint(rows.withColumn("id", F.monotonically_increasing_id()), "texts")
+    # A small table of texts leaves very many remainders, so it is spread over all tasks first.
+    spread = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+    filed = _remainders(spread, distance)
+    met = filed.join(filed.select(F.col("id").alias("other"), "left"), "left").where("id < other").select("id", "other").distinct()
+    both = met.join(rows, "id").join(rows.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other")
+    measured = both.select(
+        F.least("text", "other_text").alias("text_1"), F.greatest("text", "other_text").alias("text_2"),
+        F.levenshtein("text", "other_text", distance).alias("distance"))
     return measured.where("distance >= 0")

@@ -30,6 +30,13 @@ def test_all_close_pairs_are_found(spark):
     assert pairs_within(rows.limit(0), "name").count() == 0
 
 
+def test_texts_that_share_a_word_are_not_all_compared(spark):
+    # Made-up names: 200 million pairs share their ending, one pair is close.
+    names = spark.range(20_000).selectExpr("concat(substring(sha1(cast(id as string)), 1, 16), 'esports') as name")
+    close = spark.createDataFrame([("kestrelhollow" + "esports",), ("kestrelholow" + "esports",)], "name string")
+    assert pairs_within(names.union(close), "name").collect() == [("kestrelhollowesports", "kestrelholowesports", 1)]
+
+
 def exact_strengths(wins, n):
     """The equations solved by Newton's method on the whole table."""
     x = np.zeros(len(wins))
