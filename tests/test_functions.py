@@ -16,7 +16,7 @@ def one(spark, expr, value, typ="string"):
 
 @pytest.mark.parametrize(
     "raw, expected",
-    [(" #12 ", 12), ("21.0", 210), ("-5", 5), ("1,250", 1250), ("72.5%", 725), ("n/a", None), ("", None),
+    [("12", 12), ("0", 0), ("007", 7), ("+5", 5), ("2147483647", 2147483647), (" #12 ", 12), ("21.0", 210), ("-5", 5), ("1,250", 1250), ("72.5%", 725), ("n/a", None), ("", None),
      (None, None), ("1.2.3", 123), ("-", None)],
 )
 def test_clean_int(spark, raw, expected):
