@@ -36,7 +36,9 @@ def pairs_within(texts: DataFrame, column: str, distance: int = 2) -> DataFrame:
     # A small table of texts leaves very many remainders, so it is spread over all tasks first.
     spread = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
     filed = _remainders(spread, distance)
-    met = filed.join(filed.select(F.col("id").alias("other"), "left"), "left").where("id < other").select("id", "other").distinct()
+    # They must not be broadcast, however small the table that they come from.
+    others = filed.select(F.col("id").alias("other"), "left").hint("merge")
+    met = filed.join(others, "left").where("id < other").select("id", "other").distinct()
     both = met.join(rows, "id").join(rows.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other")
     measured = both.select(
         F.least("text", "other_text").alias("text_1"), F.greatest("text", "other_text").alias("text_2"),

@@ -34,7 +34,9 @@ def test_texts_that_share_a_word_are_not_all_compared(spark):
     # Made-up names: 200 million pairs share their ending, one pair is close.
     names = spark.range(20_000).selectExpr("concat(substring(sha1(cast(id as string)), 1, 16), 'esports') as name")
     close = spark.createDataFrame([("kestrelhollow" + "esports",), ("kestrelholow" + "esports",)], "name string")
-    assert pairs_within(names.union(close), "name").collect() == [("kestrelhollowesports", "kestrelholowesports", 1)]
+    pairs = pairs_within(names.union(close), "name")
+    assert "SortMergeJoin [left" in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.collect() == [("kestrelhollowesports", "kestrelholowesports", 1)]
 
 
 def exact_strengths(wins, n):
