@@ -1,14 +1,18 @@
-"""A hashed maximum-entropy language model.
+"""A hashed maximum-entropy language model with a parameter for every word pair.
 
 Every token belongs to one of 256 slots: frequent tokens have a slot of their own, the others share
 slots by a hash of their last letters.  A slot is a member of a class, and the model predicts class
 and member by two softmaxes from features of the tokens before: the last one, the class of the one
 before it (a skip feature) and a hash of both.  Within its slot a token has its smoothed relative
-frequency, so the model is a proper distribution over all tokens.
+frequency, so this is a proper distribution q over all tokens.
+
+Words that share a slot still differ by their company: q is the centre of a Dirichlet prior, and every
+pair of neighbouring words that was seen counts for itself.  After the word u, w has the probability
+(n(u, w) + PRIOR * q(w)) / (n(u) + PRIOR), so pairs never seen have what the features give them.
 
 Training reduces the corpus to counts of slots by context, which are bounded in number; each update
-is a distributed pass over them that sums the gradient.  Token frequencies cover the whole corpus
-and stay distributed.
+is a distributed pass over them that sums the gradient.  Counts of tokens and of pairs cover the whole
+corpus and stay distributed; tasks hold the most frequent ones, and the others are joined.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -35,11 +40,14 @@ HASHED = 512
 CONTEXTS = CLASSES * SLOTS
 FEATURES = 1 + SLOTS + CLASSES + HASHED
 FREQUENT = 1 << 17  # tokens whose counts every task holds; the others are joined
+FREQUENT_PAIRS = 1 << 21  # the same for word pairs
+PRIOR = 64.0  # how many sightings of the word before the features weigh as much as
+SLICE = 8 << 20  # bytes of text handled at once
 
 
 @dataclass(frozen=True)
 class MaxentModel:
-    """``counts`` has token and n of every training token; the rest is of bounded size."""
+    """``counts`` has token and n of every training token, ``pairs`` pair and n; the rest is of bounded size."""
 
     weights: np.ndarray
     slots: dict[str, int]
@@ -48,6 +56,9 @@ class MaxentModel:
     tokens: int
     distinct: int
     counts: DataFrame | None
+    frequent_pairs: np.ndarray
+    frequent_pair_counts: np.ndarray
+    pairs: DataFrame | None
 
 
 def slot_of(token: str, own: dict[str, int]) -> int:
@@ -64,6 +75,27 @@ def _with_ends(words: WordTable) -> tuple[np.ndarray, np.ndarray, list[str]]:
     return codes, words.starts + np.arange(len(words.starts)), vocabulary
 
 
+def word_pairs(codes: np.ndarray, vocabulary: list[str]) -> np.ndarray:
+    """Per token, a negative hash of the token before and itself; before a text stands the end of another."""
+    words = pd.util.hash_array(np.array(vocabulary, object), categorize=False)[codes]
+    return (np.roll(words, 1) * np.uint64(0x9E3779B97F4A7C15) + words | np.uint64(1 << 63)).view(np.int64)
+
+
+def _most_frequent(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Up to FREQUENT_PAIRS pairs in ascending order, and their counts: all from some count on."""
+    size = F.floor(8 * F.log2("n"))
+    least, room = None, FREQUENT_PAIRS
+    for r in sorted(pairs.groupBy(size.alias("size")).count().collect(), reverse=True):
+        room -= r["count"]
+        if room < 0:
+            break
+        least = r["size"]
+    held = pairs.where(size >= least if least is not None else F.lit(False)).toArrow()
+    keys, n = held["event"].to_numpy(), held["n"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], n[order]
+
+
 def _context_slots(slots: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Per token, the context: class of the token two before, and slot of the one before."""
     last, skipped = np.roll(slots, 1), np.roll(slots, 2) // MEMBERS
@@ -115,7 +147,7 @@ def train(docs: DataFrame, text_col: str = "text", updates: int = 20, rate: floa
     texts = docs.select(docs[text_col].alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             codes, _, vocabulary = _with_ends(split_words(batch.column("text"), lower=True))
             yield pa.RecordBatch.from_arrays([pa.array(vocabulary, pa.string()), pa.array(np.bincount(codes, minlength=len(vocabulary)))], ["token", "n"])
 
@@ -140,15 +172,18 @@ def train(docs: DataFrame, text_col: str = "text", updates: int = 20, rate: floa
     n_tokens, n_distinct = mass.sum(0).tolist()
 
     def events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             codes, starts, vocabulary = _with_ends(split_words(batch.column("text"), lower=True))
             slots = np.fromiter((slot_of(t, own) for t in vocabulary), np.int64, len(vocabulary))[codes]
             found = np.bincount(_context_slots(slots, starts) * SLOTS + slots, minlength=CONTEXTS * SLOTS)
             at = np.flatnonzero(found)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["event", "n"])
+            pairs, n = np.unique(word_pairs(codes, vocabulary), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([at, pairs])), pa.array(np.concatenate([found[at], n]))], ["event", "n"])
 
-    seen = texts.mapInArrow(events, "event long, n long").groupBy("event").agg(F.sum("n").alias("n"))
-    seen = reliable_checkpoint(seen.repartition(8, F.expr(f"event div {SLOTS}")), "slot-counts")
+    # Slots in their contexts are numbered from 0, word pairs are negative.
+    both = reliable_checkpoint(texts.mapInArrow(events, "event long, n long").groupBy("event").agg(F.sum("n").alias("n")), "event-counts")
+    pairs = both.where("event < 0")
+    seen = reliable_checkpoint(both.where("event >= 0").repartition(8, F.expr(f"event div {SLOTS}")), "slot-counts")
 
     weights = np.zeros((FEATURES, CLASSES + SLOTS))
     share = np.log((mass[:, 0] + 1) / (mass[:, 0] + 1).sum())
@@ -172,7 +207,7 @@ def train(docs: DataFrame, text_col: str = "text", updates: int = 20, rate: floa
         pace = rate / math.sqrt(step) * math.sqrt(1 - 0.95**step) / (1 - 0.8**step)
         weights = weights + pace * mean / (np.sqrt(square) + 1e-7)
         shared.unpersist()
-    return MaxentModel(weights, own, mass.sum(1), frequent, n_tokens, n_distinct, counts)
+    return MaxentModel(weights, own, mass.sum(1), frequent, n_tokens, n_distinct, counts, *_most_frequent(pairs), pairs)
 
 
 def score(docs: DataFrame, model: MaxentModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -181,41 +216,55 @@ def score(docs: DataFrame, model: MaxentModel, id_col: str = "doc_id", text_col:
     ``score`` is the text's log10 probability by the model, ``base_score`` that of a smoothed unigram
     model.  A null or empty text is its end alone.  Every row is scored for itself, repeats too.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(MaxentModel(**{**vars(model), "counts": None}))
+    shared = docs.sparkSession.sparkContext.broadcast(MaxentModel(**{**vars(model), "counts": None, "pairs": None}))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         row = TaskContext.get().partitionId() << 40
         log_mass = np.log10(m.slot_mass + 1)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             codes, starts, vocabulary = _with_ends(split_words(batch.column("text"), lower=True))
             slots = np.fromiter((slot_of(t, m.slots) for t in vocabulary), np.int64, len(vocabulary))[codes]
             contexts, at = np.unique(_context_slots(slots, starts), return_inverse=True)
-            value = slot_log_prob(m.weights, contexts)[0][at, slots] / math.log(10) - log_mass[slots]
             count = np.fromiter((m.frequent.get(t, 0) for t in vocabulary), np.int64, len(vocabulary))
+            known = (count > 0)[codes]
+            # What the features give, times PRIOR; for a rare token it is still to be multiplied by its count and 1.
+            prior = PRIOR * 10 ** (slot_log_prob(m.weights, contexts)[0][at, slots] / math.log(10) - log_mass[slots]) * (count + 1)[codes]
+            pairs = word_pairs(codes, vocabulary)
+            found = np.searchsorted(m.frequent_pairs, pairs)
+            found[found == len(m.frequent_pairs)] = 0
+            held = known & (m.frequent_pairs[found] == pairs) if len(m.frequent_pairs) else np.zeros(len(pairs), bool)
+            # Every token is the one before another exactly once, an end before the first of a text.
+            value = -np.log10(count + PRIOR)[codes] * known
+            value[held] += np.log10(m.frequent_pair_counts[found[held]] + prior[held])
             table = WordTable(codes, starts, batch.column("text"))
-            rare = np.flatnonzero(count[codes] == 0)
-            owner = np.repeat(np.arange(batch.num_rows), np.diff(starts))[rare]
-            pairs, n = np.unique(owner * len(vocabulary) + codes[rare], return_counts=True)
-            stops = np.concatenate([[0], np.cumsum(np.bincount(pairs // len(vocabulary), minlength=batch.num_rows))])
-            words = pa.array(vocabulary, pa.string()).take(pa.array(pairs % len(vocabulary)))
-            lists = pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.StructArray.from_arrays([words, pa.array(n)], ["token", "times"]))
+            rest = np.flatnonzero(~held)
+            stops = np.concatenate([[0], np.cumsum(~held)])[starts]
+            words = pa.array(vocabulary, pa.string()).take(pa.array(codes[rest], mask=known[rest]))
+            lists = pa.ListArray.from_arrays(
+                pa.array(stops, pa.int32()), pa.StructArray.from_arrays([pa.array(pairs[rest]), pa.array(prior[rest]), words], ["event", "prior", "token"]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row + np.arange(batch.num_rows)), batch.column("id"), pa.array(np.diff(starts)), pa.array(table.sums((count[codes] > 0).astype(np.int64))),
+                [pa.array(row + np.arange(batch.num_rows)), batch.column("id"), pa.array(np.diff(starts)), pa.array(table.sums(known.astype(np.int64))),
                  pa.array(table.sums(np.log10(count + 1)[codes])), pa.array(table.sums(value)), lists],
-                ["row", "id", "n_tokens", "known", "logs", "slots", "rare"],
+                ["row", "id", "n_tokens", "known", "logs", "value", "rest"],
             )
             row += batch.num_rows
 
     source = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    parts = source.mapInArrow(predict, f"row long, id {kind}, n_tokens long, known long, logs double, slots double, rare array<struct<token:string,times:long>>")
+    parts = source.mapInArrow(predict, f"row long, id {kind}, n_tokens long, known long, logs double, value double, rest array<struct<event:long,prior:double,token:string>>")
     parts = reliable_checkpoint(parts, "partial-scores")
-    rare = parts.select("row", F.inline("rare")).join(model.counts, "token").groupBy("row").agg(
-        F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"))
+    rest = parts.select("row", F.inline("rest"))
+    count = F.coalesce("n", F.lit(0))
+    rare = rest.where("token is not null").join(model.counts, "token", "left").select("row", "event", (F.col("prior") * (count + 1)).alias("prior"), count.alias("count"))
+    rest = rest.where("token is null").select("row", "event", "prior", F.lit(None).cast("long").alias("count")).unionByName(rare)
+    more = rest.join(model.pairs, "event", "left").groupBy("row").agg(
+        F.count_if(F.col("count") > 0).alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs"),
+        F.sum(F.log10(count + F.col("prior")) - F.coalesce(F.log10(F.col("count") + PRIOR), F.lit(0.0))).alias("more_value"))
     logs = F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
-    return parts.drop("rare").join(rare, "row", "left").select(
+    return parts.drop("rest").join(more, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * math.log10(model.tokens + model.distinct + 1)).alias("base_score"), (logs + F.col("slots")).alias("score"),
+        (logs - F.col("n_tokens") * math.log10(model.tokens + model.distinct + 1)).alias("base_score"),
+        (F.col("value") + F.coalesce("more_value", F.lit(0.0))).alias("score"),
     )

@@ -248,6 +248,32 @@ def test_language_model(spark, docs):
     assert np.allclose(probabilities, 1)
 
 
+@pytest.mark.parametrize("held", [0, 1 << 20])
+def test_language_model_learns_every_word_pair(spark, monkeypatch, held):
+    """Made-up words that share a slot: all but the last letters differ.  Scores equal a sum over all pairs."""
+    monkeypatch.setattr(maxent_lm, "FREQUENT_PAIRS", held)
+    monkeypatch.setattr(maxent_lm, "FREQUENT", 170 if held else 3)
+    texts = [f"{a}{i:03}zz {b}{i:03}zz" for i in range(100) for a, b in [("left", "right")]] * 2
+    asked = ["left007zz right007zz", "left007zz right008zz", "never seen", ""]
+    train = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = maxent_lm.train(train, updates=3)
+    got = {r["doc_id"]: r["score"] for r in maxent_lm.score(spark.createDataFrame(list(enumerate(asked)), train.schema), model).collect()}
+    assert got[0] > got[1] + 0.5, "only the first pair stood side by side"
+
+    ends = [["", *t.split(), ""] for t in texts]
+    pairs = Counter(p for t in ends for p in itertools.pairwise(t))
+    counts = Counter(w for t in ends for w in t[1:])
+    for i, text in enumerate(asked):
+        words, total = ["", "", *text.split(), ""], 0.0
+        for skipped, last, word in zip(words, words[1:], words[2:]):
+            slot = {w: maxent_lm.slot_of(w, model.slots) for w in (skipped, last, word)}
+            context = np.array([slot[skipped] // maxent_lm.MEMBERS * maxent_lm.SLOTS + slot[last]])
+            share = (counts[word] + 1) / (model.slot_mass[slot[word]] + 1)
+            q = math.exp(maxent_lm.slot_log_prob(model.weights, context)[0][0, slot[word]]) * share
+            total += math.log10((pairs[last, word] + maxent_lm.PRIOR * q) / (counts[last] + maxent_lm.PRIOR))
+        assert got[i] == pytest.approx(total)
+
+
 def test_rare_tokens_are_joined(spark, data_root, monkeypatch):
     table = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     whole = maxent_lm.score(table, maxent_lm.train(table, updates=1))
