@@ -2,10 +2,11 @@
 
 import pytest
 
-from matchmart.plans import kpi
+from matchmart.plans import kpi, model
 from matchmart.plans.dwh import DwhLayer
 from matchmart.plans.rel import RelLayer
 from matchmart.plans.staging import Staging
+from matchmart.plans.staging_jobs import quality_report
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +41,24 @@ def test_economy_rows_are_filtered_before_they_grow(layers):
 def test_repeats_are_removed_after_one_shuffle_by_match(layers):
     plan = _plan(layers[0].st.economy_rows)
     assert plan.count("Exchange hashpartitioning(_mid") == 1 and plan.count("Exchange") == 1
+
+
+def test_economy_values_are_cleaned_once(layers):
+    plan = layers[1].table("fact_economy_round")._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert "regexp_replace(v1" in plan and not any("regexp_replace(v1" in line for line in filters)
+
+
+def test_quality_report_shuffles_no_wide_rows(layers):
+    shuffles = [line for line in _plan(quality_report(layers[1].st)).splitlines() if "Exchange hashpartitioning(" in line]
+    assert shuffles and not any("round1_t1" in line for line in shuffles)
+
+
+def test_rounds_without_a_digit_are_dropped(spark):
+    """Made-up values: only those with a digit count."""
+    values = {"round1_t1": "$4,500", "round1_t2": "n/a", "round2_t1": "-", "round2_t2": "", "round3_t2": " 12 "}
+    columns = [f"round{n}_{c}" for n in range(1, 31) for c in ("t1", "t2", "winner")]
+    fixed = {"_mid": "1", "_map": "Cove", "team_1": "A", "team_2": "B", "t1_start": "ct", "t2_start": "t"}
+    rows = spark.createDataFrame([(*fixed.values(), *[values.get(c) for c in columns])], ", ".join(f"{c} string" for c in [*fixed, *columns]))
+    got = model.economy_rounds(rows, spark.createDataFrame([(5, "Cove")], "map_id int, map_name string")).collect()
+    assert sorted((r["round_number"], r["v1"], r["v2"]) for r in got) == [(1, 4500, None), (3, None, 12)]
