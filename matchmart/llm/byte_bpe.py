@@ -20,7 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from matchmart.llm.words import gather_runs, text_slices
+from matchmart.llm.words import gather_runs, list_slices, text_slices
 
 # The split pattern that byte-level vocabularies of this family are published with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,6 +34,10 @@ _stretches = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
 
 # Pieces of more bytes are merged one by one, with a heap.
 LONG_PIECE = 256
+# Bytes of pieces merged at once: every merge keeps several integers for each byte.
+MERGED_BYTES = 256 << 10
+# Ids decoded at once, for the same reason.
+DECODED_IDS = 256 << 10
 _NONE = np.iinfo(np.int64).max
 
 
@@ -79,6 +83,20 @@ def merge_pieces(pieces: Sequence[bytes], table: MergeTable) -> tuple[np.ndarray
     A piece that is itself a token is that token.  Of equal lowest ranks the leftmost is merged
     first.
     """
+    sizes = np.cumsum([len(p) for p in pieces])
+    ids, ends, start, total = [np.empty(0, np.int32)], [np.empty(0, np.int64)], 0, 0
+    while start < len(pieces):
+        base = sizes[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(sizes, base + MERGED_BYTES, side="right")))
+        part, stops = _merge_together(pieces[start:stop], table)
+        ids.append(part)
+        ends.append(stops + total)
+        start, total = stop, total + len(part)
+    return np.concatenate(ids), np.concatenate(ends)
+
+
+def _merge_together(pieces: Sequence[bytes], table: MergeTable) -> tuple[np.ndarray, np.ndarray]:
+    """``merge_pieces`` for few enough pieces to merge all of them at once."""
     owners, tokens = [], []  # finished pieces and their ids, brought into order at the end
     whole = np.array([table.ranks.get(p, -1) for p in pieces], np.int64)
     owners.append(np.flatnonzero(whole >= 0))
@@ -171,7 +189,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
 
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern).findall
-        for batch in text_slices(batches, "text", 8 << 20):
+        for batch in text_slices(batches, "text", 4 << 20):
             stretches: dict[str, int] = {}
             codes, ends = [], [0]
             for text in batch.column("text").to_pylist():
@@ -209,7 +227,7 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int], ids_col: str = "ids",
     def to_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(b"".join(shared.value), np.uint8)
         stops = np.cumsum([len(t) for t in shared.value])
-        for batch in batches:
+        for batch in list_slices(batches, at, DECODED_IDS):
             lists = batch.column(at)
             data, lengths = gather_runs(table, stops, lists.flatten().to_numpy(zero_copy_only=False))
             counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)

@@ -57,17 +57,29 @@ def split_words(texts: pa.Array, lower: bool = False) -> WordTable:
     return WordTable(codes, starts, vocabulary)
 
 
+def row_slices(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the ``sizes`` of each piece's rows sum to at most ``most``, or it is one row."""
+    ends = np.cumsum(sizes)
+    start = 0
+    while start < batch.num_rows:
+        base = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, base + most, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each piece hold at most ``max_bytes``, or one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(sizes)
-        start = 0
-        while start < batch.num_rows:
-            base = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, base + max_bytes, side="right")))
-            yield batch.slice(start, stop - start)
-            start = stop
+        yield from row_slices(batch, sizes, max_bytes)
+
+
+def list_slices(batches: Iterable[pa.RecordBatch], column: int, max_items: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the lists of each piece hold at most ``max_items`` items, or one row."""
+    for batch in batches:
+        sizes = batch.column(column).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        yield from row_slices(batch, sizes, max_items)
 
 
 def gather_runs(values: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,9 +5,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from matchmart.llm import (
     byte_bpe, language_id, license_scan, maxent_lm, near_duplicates, quality_cascade, source_mixing, spot_signatures, token_counts, web_archive,
 )
+from matchmart.llm.words import list_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ASCII_LOWER = {c: c + 32 for c in range(65, 91)}
@@ -296,6 +299,25 @@ def test_bpe_equals_published_encoder_and_round_trips(docs, ranks):
         assert r["ids"] == encoder.encode_ordinary(TEXTS[i] or "") and bytes(r["decoded"]) == (TEXTS[i] or "").encode()
 
 
+def test_merging_needs_memory_for_a_few_pieces_only(ranks, monkeypatch):
+    table = byte_bpe.MergeTable.build(ranks)
+    pieces = [f" made{i}up{i * 7919}".encode() for i in range(60_000)]
+    tracemalloc.start()
+    ids, ends = byte_bpe.merge_pieces(pieces, table)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 40 * sum(map(len, pieces))
+    monkeypatch.setattr(byte_bpe, "MERGED_BYTES", 1)
+    alone, stops = byte_bpe.merge_pieces(pieces[:500], table)
+    assert stops.tolist() == ends[:500].tolist() and alone.tolist() == ids[:ends[499]].tolist()
+
+
+def test_lists_are_cut_by_their_items():
+    batch = pa.RecordBatch.from_arrays([pa.array([[1, 2], None, [3], [4, 5, 6, 7], []], pa.list_(pa.int32()))], ["ids"])
+    cut = [b.column(0).to_pylist() for b in list_slices([batch], 0, 3)]
+    assert cut == [[[1, 2], None, [3]], [[4, 5, 6, 7]], [[]]]
+
+
 def test_stretches_never_cut_a_piece():
     split, rng = regex.compile(byte_bpe.SPLIT_PATTERN).findall, np.random.default_rng(3)
     parts = [" ", " ", "\n", "\t", "\xa0", "\x1c", "\x85", "a", "É", "1", "²", "'s", "_", ".", "中"]
