@@ -19,6 +19,7 @@ from matchmart.llm import (
     byte_bpe, language_id, lexical_search, license_scan, maxent_lm, near_duplicates, piece_bpe, quality_cascade, source_mixing, spot_signatures, token_counts,
     web_archive, whitening,
 )
+from matchmart.llm.words import list_slices
 from matchmart.sources.checkpoint import checkpoint_root, reliable_checkpoint
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -143,9 +144,10 @@ def document_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document in sentence pieces, decode the ids again, and give a digest of both."""
     model = piece_bpe.PieceModel.read(tokenizer_file(PIECE_MODEL))
     coded = piece_bpe.decode(piece_bpe.encode(documents(spark, folder), model), model)
+    at = coded.columns.index("ids")
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in list_slices(batches, at, piece_bpe.DECODED_IDS):
             ids = [x.values.to_numpy().astype("<u4") for x in batch.column("ids")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(x) for x in ids]), pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in ids]),

@@ -24,11 +24,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from matchmart.llm.words import text_slices
+from matchmart.llm.words import list_slices, text_slices
 
 SPACE = "▁"  # stands for a space within pieces
-KNOWN_CHARS = 2 << 20  # characters of encoded words that a worker remembers
+KNOWN_CHARS = 1 << 20  # characters of encoded words that a worker remembers
 KNOWN_STATES = 1 << 18
+DECODED_IDS = 256 << 10  # ids decoded at once
 _stretches = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
 
 # A broken sequence of bytes is shown as one replacement character for each of its bytes.
@@ -179,7 +180,7 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
 
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value.encoder
-        for batch in text_slices(batches, "text", 2 << 20):
+        for batch in text_slices(batches, "text", 1 << 20):
             lists = [np.array(ids, np.int32) for ids in encoder.encode(t or "" for t in batch.column("text").to_pylist())]
             ends = np.cumsum([0, *map(len, lists)])
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(lists)))
@@ -214,7 +215,7 @@ def decode(encoded: DataFrame, model: PieceModel, ids_col: str = "ids", out_col:
     at = encoded.columns.index(ids_col)
 
     def to_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in list_slices(batches, at, DECODED_IDS):
             lists = batch.column(at)
             texts = [decode_ids(lists[i].values.to_numpy().tolist() if lists[i].is_valid else (), *shared.value) for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, out_col])

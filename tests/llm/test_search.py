@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -135,3 +136,11 @@ def test_jobs_over_a_folder(spark, data_root, published):
     assert counts == {i: len(published.encode(t or "")) + 2 for i, t in docs}
     found = jobs.whitened_embeddings(spark, folder)
     assert found.agg(F.max("component"), F.max("identity_error") < 1e-4).first()[:] == (32, True)
+
+
+def test_pieces_are_decoded_in_small_parts(spark, model, monkeypatch):
+    encoded, steps = spark.createDataFrame([], "ids array<int>"), []
+    monkeypatch.setattr(type(encoded), "mapInArrow", lambda self, step, schema: steps.append(step))
+    piece_bpe.decode(encoded, model)
+    many = pa.RecordBatch.from_pydict({"ids": pa.array([[5] * 100_000] * 6, pa.list_(pa.int32()))})
+    assert [b.num_rows for b in steps[0]([many])] == [2, 2, 2]
