@@ -29,17 +29,21 @@ def _pair_results(results: DataFrame) -> DataFrame:
 def _improved(teams: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add to each team's logarithm of strength ``x`` the ``step`` towards its equation, and how far it may be off.
 
+    The step follows the slope of the team's expected wins, by at most 1.
     The imaginary team of strength 1 keeps every equation steep, which bounds the error by what is left of
     the equation.
     """
     strength = F.exp("x")
     other = teams.select(F.col("team").alias("opponent"), strength.alias("o"))
     met = pairs.select("team", "opponent", "n").join(other, "opponent").join(teams.select("team", strength.alias("s")), "team")
-    sums = met.groupBy("team").agg(F.sum(F.col("n") / (F.col("s") + F.col("o"))).alias("met"))
+    both = F.col("s") + F.col("o")
+    sums = met.groupBy("team").agg(F.sum(F.col("n") / both).alias("met"), F.sum(F.col("n") * F.col("o") / both ** 2).alias("bend"))
     expected = strength * (2 / (strength + 1) + F.col("met"))
     left = F.col("wins") + 1 - expected
+    slope = strength * (2 / (strength + 1) ** 2 + F.col("bend"))  # of the expected wins by x
+    step = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), left / slope))
     return teams.join(sums, "team").select(
-        "team", "wins", "maps", "x", F.log((F.col("wins") + 1) / expected).alias("step"), "past",
+        "team", "wins", "maps", "x", step.alias("step"), "past",
         (F.abs(left) * (strength + 1) ** 2 / (2 * strength)).alias("off"))
 
 

@@ -76,3 +76,13 @@ def test_strengths_solve_their_equations(spark):
     assert np.allclose([r["strength"] for r in rows], exact_strengths(w.sum(1), n), rtol=0.003)
     nobody = SimpleNamespace(fact_team_map_result=results.limit(0), dim_team=teams)
     assert team_strength(nobody).count() == 0
+
+
+def test_few_passes_find_the_strength_of_a_team_that_always_wins(spark):
+    n = np.zeros((8, 8))
+    n[0, 1:] = n[1:, 0] = np.arange(1, 8) * 100  # made-up maps: team 0 wins them all
+    won = [(0, i, True) for i in range(1, 8) for _ in range(i * 100)]
+    results = spark.createDataFrame(won + [(b, a, False) for a, b, _ in won], "team_id int, opponent_id int, is_winner boolean")
+    teams = spark.createDataFrame([(i, f"t{i}") for i in range(8)], "team_id int, team_name string")
+    rows = team_strength(SimpleNamespace(fact_team_map_result=results, dim_team=teams), max_passes=30).orderBy("team_name").collect()
+    assert np.allclose([r["strength"] for r in rows], exact_strengths(np.append(n[0].sum(), np.zeros(7)), n), rtol=0.003)
