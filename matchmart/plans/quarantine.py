@@ -36,8 +36,11 @@ def _readable_id(column: str) -> Column:
 
 
 def _digest(rows: DataFrame) -> Column:
-    """Equal exactly for equal rows; NULL and empty text differ."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in rows.columns])), 256)
+    """Tells apart the rows of one key; NULL and empty text differ.
+
+    It is shuffled for every row, so it is a number and not a long text.
+    """
+    return F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in rows.columns])))
 
 
 def _contradicted(rows: DataFrame, key: dict[str, Column]) -> DataFrame:
@@ -61,8 +64,9 @@ def _usual_players(players: DataFrame) -> DataFrame:
 def quarantine(st: Staging) -> dict[str, DataFrame]:
     """Each staging table with ``reasons``, an array that is empty for rows that may be built.
 
-    Keys with contradictions and players written in several ways are few, so finding them aggregates
-    before it shuffles, and they are joined back to the rows.
+    Keys with contradictions and players written in several ways are few.  They are written before they are
+    joined back: Spark then knows their size, and broadcasts them as long as they are small instead of
+    shuffling all rows.
     """
     match = _readable_id("match_id")
     keys = {
@@ -76,14 +80,15 @@ def quarantine(st: Staging) -> dict[str, DataFrame]:
         for column, kind in checked_columns(table).items():
             bad_value = bad_value | unreadable(F.col(column), kind)
         reasons = {"value": bad_value, "key": F.col("_differs").isNotNull()}
-        tagged = rows.select("*", *[c.alias(k) for k, c in keys[table].items()]).join(_contradicted(rows, keys[table]), list(keys[table]), "left")
+        contradicted = reliable_checkpoint(_contradicted(rows, keys[table]), f"contradicted-{table}")
+        tagged = rows.select("*", *[c.alias(k) for k, c in keys[table].items()]).join(contradicted, list(keys[table]), "left")
         if table == "picks":
             no_event = F.coalesce(F.regexp_replace("event_id", "[^0-9]", ""), F.lit("")) == ""
             reasons |= {"team": F.coalesce(blank_to_null("team_1") == blank_to_null("team_2"), F.lit(False)), "event": non_blank("date") & no_event}
         if table == "players":
             maps = F.array_compact(F.array(*[blank_to_null(f"map_{n}") for n in range(1, PLAYER_MAP_SLOTS + 1)]))
             reasons["key"] = reasons["key"] | (F.size(F.array_distinct(maps)) < F.size(maps))
-            tagged = tagged.join(_usual_players(rows), "_pid", "left")
+            tagged = tagged.join(reliable_checkpoint(_usual_players(rows), "usual-players"), "_pid", "left")
             who = F.struct(F.coalesce(blank_to_null("player_name"), F.lit("Unknown")).alias("name"), "country")
             reasons["player"] = F.col("_usual").isNotNull() & ~who.eqNullSafe(F.col("_usual"))
         found = F.array_compact(F.array(*[F.when(c, F.lit(r)) for r, c in reasons.items()]))

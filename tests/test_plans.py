@@ -4,6 +4,7 @@ import pytest
 
 from matchmart.plans import kpi, model
 from matchmart.plans.dwh import DwhLayer
+from matchmart.plans.quarantine import quarantine
 from matchmart.plans.rel import RelLayer
 from matchmart.plans.staging import Staging
 from matchmart.plans.staging_jobs import quality_report
@@ -54,6 +55,11 @@ def test_quality_report_shuffles_no_wide_rows(layers):
     assert shuffles and not any("round1_t1" in line for line in shuffles)
 
 
+def test_rows_are_judged_without_a_shuffle(layers):
+    for table, rows in quarantine(layers[1].st).items():
+        assert "Exchange hashpartitioning(" not in _plan(rows), table
+
+
 def test_rounds_without_a_digit_are_dropped(spark):
     """Made-up values: only those with a digit count."""
     values = {"round1_t1": "$4,500", "round1_t2": "n/a", "round2_t1": "-", "round2_t2": "", "round3_t2": " 12 "}
